@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a reference table may have and still be broadcast.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking that it is small.
+
+    Reference tables (suppliers, gazetteer, country lists) are tiny, but the
+    hint is applied only behind a row count so that a grown table falls back
+    to a shuffled join instead of filling executor memory.  Counting scans
+    ``limit + 1`` rows at most.
+    """
+    if df.limit(limit + 1).count() <= limit:
+        return F.broadcast(df)
+    return df
