@@ -10,6 +10,13 @@ import numpy as np
 import pandas as pd
 
 
+def _iso(v: dt.datetime) -> str:
+    """Midnight prints as a bare date, so DATE and TIMESTAMP values compare."""
+    if v.time() == dt.time(0):
+        return v.date().isoformat()
+    return v.isoformat()
+
+
 def _norm(v):
     if v is None:
         return None
@@ -28,11 +35,11 @@ def _norm(v):
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime().isoformat()
+        return _iso(v.to_pydatetime())
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
+        return _iso(v)
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, np.datetime64):

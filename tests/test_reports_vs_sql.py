@@ -10,18 +10,25 @@ import pytest
 
 from tests.conftest import duck
 from tests.frames import assert_same_rows
-from yardline.plans import customer_reports as cr
-
-CASES = {
-    "rfm_metrics": (cr.rfm_metrics, cr.RFM_METRICS_SQL),
-    "rfm_metrics_all_buyers": (cr.rfm_metrics_all_buyers, cr.RFM_METRICS_ALL_BUYERS_SQL),
-    "rfm_segments": (cr.rfm_segments, cr.RFM_SEGMENTS_SQL),
-    "rfm_segment_counts": (cr.rfm_segment_counts, cr.RFM_SEGMENT_COUNTS_SQL),
-    "rfm_segments_by_country": (cr.rfm_segments_by_country, cr.RFM_SEGMENTS_BY_COUNTRY_SQL),
-    "customers_by_country": (cr.customers_by_country, cr.CUSTOMERS_BY_COUNTRY_SQL),
-    "standardize_buyer_countries": (cr.standardize_buyer_countries, cr.STANDARDIZE_BUYER_COUNTRIES_SQL),
-    "country_coverage": (cr.country_coverage, cr.COUNTRY_COVERAGE_SQL),
-}
+from yardline.plans import (customer_reports, funnel_reports, inventory_reports, sales_reports,
+                            shipping_reports)
+
+MODULES = (customer_reports, sales_reports, funnel_reports, inventory_reports, shipping_reports)
+
+
+def _pairs():
+    """Every job of the report modules that has a ``NAME_SQL`` statement beside it."""
+    out = {}
+    for module in MODULES:
+        for name, value in vars(module).items():
+            if name.endswith("_SQL") and not name.startswith("_"):
+                job = getattr(module, name[:-4].lower(), None)
+                if callable(job):
+                    out[name[:-4].lower()] = (job, value)
+    return out
+
+
+CASES = _pairs()
 
 
 @pytest.mark.parametrize("folder_fixture", ["sf_mid", "sf_odd"])
