@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yardline.functions.joins import bounded_broadcast
 from yardline.operators import funnel as fu
 from yardline.operators.inventory import viewed_population
 
@@ -22,10 +23,26 @@ DAILY_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_viewers(views: DataFrame, rsd: float = DAILY_RSD) -> DataFrame:
-    return (views.filter(F.col("view_timestamp").isNotNull())
-            .groupBy(F.to_date("view_timestamp").alias("day"))
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("viewers_estimate")))
+# Days whose sketch estimate is at most this many viewers are counted
+# exactly; their rows are few by definition, so the exact pass stays small.
+SMALL_DAY = 150
+
+
+def approx_daily_viewers(views: DataFrame, rsd: float = DAILY_RSD, small: int = SMALL_DAY) -> DataFrame:
+    """Distinct viewers per day: a HyperLogLog++ estimate, exact for small days.
+
+    The sketch's error is relative, so a day with a few dozen viewers could
+    be off by a viewer or two; those days are recounted exactly over their
+    distinct (day, customer) pairs.
+    """
+    dated = views.filter(F.col("view_timestamp").isNotNull()).select(
+        F.to_date("view_timestamp").alias("day"), "customer_id")
+    est = dated.groupBy("day").agg(F.approx_count_distinct("customer_id", rsd).alias("est"))
+    small_days = bounded_broadcast(est.filter(F.col("est") <= small).select("day"))
+    exact = (dated.join(small_days, "day", "left_semi").groupBy("day")
+             .agg(F.count_distinct("customer_id").alias("exact")))
+    return est.join(exact, "day", "left").select(
+        "day", F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("viewers_estimate"))
 
 
 def approx_conversion_funnel(views, carts, cart_items, orders, rsd: float = FUNNEL_RSD) -> DataFrame:
