@@ -15,9 +15,10 @@ from yardline.functions.joins import bounded_broadcast
 from yardline.operators import funnel as fu
 from yardline.operators.inventory import viewed_population
 
-# Relative standard deviation of the distinct-count sketches.  0.005 keeps
-# the error under 2% with a wide margin; 0.01 keeps it under 5%.
-FUNNEL_RSD = 0.005
+# Relative standard deviation asked of the distinct-count sketches.  0.007
+# selects 2^15 registers (standard error about 0.57%), so a 2% error is a
+# 3.5-sigma event; 0.01 selects 2^14 registers for the 5% daily bound.
+FUNNEL_RSD = 0.007
 DAILY_RSD = 0.01
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000

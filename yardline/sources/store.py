@@ -45,6 +45,15 @@ class TableStore:
         done = self.published_versions()
         return done[-1] if done else None
 
+    def read_marker(self, version: str) -> dict:
+        """The note written when ``version`` was published (its table list and extras)."""
+        stream = self._fs.open(self._Path(f"{self.root}/{version}/{MARKER}"))
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(text)
+
     def has_table(self, version: str, name: str) -> bool:
         return self._fs.exists(self._Path(f"{self.root}/{version}/{name}"))
 
