@@ -54,10 +54,13 @@ def load_car_feed(feed: DataFrame, base_cars: DataFrame, suppliers: DataFrame, s
     cars = store.read("car", default=base_cars).select(*fd.CAR_COLUMNS)
     run = store.begin()
     classified = run.write("car_feed_classified", fd.classify_feed(feed, cars, suppliers, as_of))
-    inserted = run.write("car_feed_inserted", fd.inserted_cars(classified, as_of))
-    run.write("car", cars.unionByName(inserted.drop(*fd.ROW_KEY)))
-    run.write("car_feed_quarantine", fd.quarantine_with_all_raw(classified))
-    run.write("car_feed_load_report", fd.load_report(classified))
+    inserted = fd.inserted_cars(classified, as_of)
+    run.write_all({
+        "car_feed_inserted": inserted,
+        "car": cars.unionByName(inserted.drop(*fd.ROW_KEY)),
+        "car_feed_quarantine": fd.quarantine_with_all_raw(classified),
+        "car_feed_load_report": fd.load_report(classified),
+    })
     return run.publish({"job": "car_feed_load"})
 
 
@@ -174,8 +177,8 @@ def _validate_and_publish(spark: SparkSession, job: str, table: DataFrame, verdi
     run = store.begin()
     tagged = run.write("verdicts", verdicts.select(key, "verdict", "reasons", winner))
     rows = table.join(tagged, key)
-    run.write("accepted", rows.filter(F.col("verdict") == va.ACCEPTED).select(*table.columns))
-    run.write("quarantine", rows.filter(F.col("verdict") != va.ACCEPTED))
+    run.write_all({"accepted": rows.filter(F.col("verdict") == va.ACCEPTED).select(*table.columns),
+                   "quarantine": rows.filter(F.col("verdict") != va.ACCEPTED)})
     run.publish({"job": job})
     return tagged
 
@@ -263,12 +266,14 @@ def append_review_batch(spark: SparkSession, folder: str) -> DataFrame:
     run = store.begin()
     classified = run.write("classified_batch", append_reviews(stored, batch, t.buyer, t.car))
     inserted = classified.filter(F.col("outcome") == "inserted").select(*REVIEW_COLUMNS, "source_review_id")
-    run.write("review", stored.select(*REVIEW_COLUMNS).unionByName(inserted.drop("source_review_id")))
-    run.write("quarantine", classified.filter(F.col("outcome") == "rejected"))
     o = F.col("outcome")
-    run.write("report", classified.agg(
-        F.count(F.lit(1)).alias("attempted"), F.count_if(o == "inserted").alias("inserted"),
-        F.count_if(o == "skipped").alias("skipped"), F.count_if(o == "rejected").alias("rejected")))
+    run.write_all({
+        "review": stored.select(*REVIEW_COLUMNS).unionByName(inserted.drop("source_review_id")),
+        "quarantine": classified.filter(F.col("outcome") == "rejected"),
+        "report": classified.agg(
+            F.count(F.lit(1)).alias("attempted"), F.count_if(o == "inserted").alias("inserted"),
+            F.count_if(o == "skipped").alias("skipped"), F.count_if(o == "rejected").alias("rejected")),
+    })
     run.publish({"job": "append_review_batch"})
     return inserted
 

@@ -13,9 +13,13 @@ assumed.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Independent tables of one run are written by concurrent Spark jobs.
+WRITE_THREADS = 8
+
 MARKER = "_PUBLISHED"
 
 
@@ -103,6 +107,16 @@ class Run:
             reader = reader.option(key, value)
         return reader.schema(df.schema).load(target)
 
+    def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write independent tables concurrently; returns each read back.
+
+        Each table is its own Spark job; submitting them together lets the
+        scheduler run small jobs side by side instead of one after another.
+        """
+        with ThreadPoolExecutor(max_workers=min(WRITE_THREADS, max(1, len(tables)))) as pool:
+            futures = {name: pool.submit(self.write, name, df) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def publish(self, note: dict | None = None) -> str:
         """Make the run visible: write the marker listing its tables."""
         out = self.store._fs.create(self.store._Path(f"{self.path}/{MARKER}"), False)
