@@ -19,6 +19,7 @@ from yardline.functions.dates import DEFAULT_AS_OF, ts_lit
 from yardline.functions.domains import SALES_EXCLUDED, kept_order, money_zero
 from yardline.functions.joins import bounded_broadcast
 from yardline.functions.text import strip_ws
+from yardline.session import shared_dir
 
 # ---------------------------------------------------------------------------
 # RFM
@@ -155,8 +156,11 @@ def standardize_countries(values: DataFrame, places: DataFrame, col: str = "coun
     distance wins, then the first name in code-point order.  Otherwise the
     value is kept unchanged.  Returns ``raw_country, standard_country``.
     """
-    raw = values.select(F.col(col).alias("raw_country")).distinct()
-    raw = raw.withColumn("t", F.lower(strip_ws(F.col("raw_country"))))
+    # The distinct values feed every rule below; checkpointing them (to the
+    # shared folder) scans the source column once instead of once per rule.
+    shared_dir(values.sparkSession)
+    raw = (values.select(F.col(col).alias("raw_country")).distinct()
+           .withColumn("t", F.lower(strip_ws(F.col("raw_country")))).checkpoint())
     keyed = raw.filter(F.col("raw_country").isNotNull() & (F.col("t") != ""))
 
     countries = bounded_broadcast(country_list(places).withColumn("key", F.lower("name")))
