@@ -148,15 +148,22 @@ def _lookup_value(name: str, rows: int) -> Column:
     return F.when(k.between(1, rows), k.cast("bigint"))
 
 
-def typed_feed(mapped: DataFrame, suppliers: DataFrame) -> DataFrame:
+def supplier_positions(suppliers: DataFrame) -> DataFrame:
+    """``position, supplier_id`` for a stored supplier table, whose row k is supplier_id k."""
+    return suppliers.select(F.col("supplier_id").alias("position"), "supplier_id").distinct()
+
+
+def typed_feed(mapped: DataFrame, positions: DataFrame) -> DataFrame:
     """Mapped feed with car-typed columns and ingest ``reasons``.
 
-    Supplier references are row numbers of the supplier file, whose row k is
-    supplier_id k; a number naming no supplier gives NULL.
+    Supplier references are row numbers of the supplier file; ``positions``
+    maps a row number to its supplier_id, and a number naming no supplier
+    gives NULL.
     """
-    sup = bounded_broadcast(suppliers.select(F.col("supplier_id").alias("_sup_id")).distinct())
+    sup = bounded_broadcast(positions.select(F.col("position").alias("_sup_row"),
+                                             F.col("supplier_id").alias("_sup_id")))
     sup_pos = F.when(all_digits(F.col("supplier_id")), F.expr("try_cast(supplier_id AS bigint)"))
-    df = mapped.withColumn("_sup_pos", sup_pos).join(sup, F.col("_sup_pos") == F.col("_sup_id"), "left")
+    df = mapped.withColumn("_sup_pos", sup_pos).join(sup, F.col("_sup_pos") == F.col("_sup_row"), "left")
     typed = {c: _typed_int(c) for c in INT_COLUMNS}
     typed[PRICE_COLUMN] = _typed_price(PRICE_COLUMN)
     type_checks = [(F.col(c).isNotNull() & e.isNull(), f"type:{c}") for c, e in typed.items()]
@@ -169,19 +176,22 @@ def typed_feed(mapped: DataFrame, suppliers: DataFrame) -> DataFrame:
         *[_lookup_value(c, n).alias(f"_t_{c}") for c, n in LOOKUP_ROWS.items()],
         F.col("_sup_id").alias("_t_supplier_id"),
         reasons(checks).alias("reasons"),
-    ).drop("_sup_pos", "_sup_id")
+    ).drop("_sup_pos", "_sup_row", "_sup_id")
 
 
 def classify_feed(feed: DataFrame, cars: DataFrame, suppliers: DataFrame,
-                  as_of: str = DEFAULT_AS_OF) -> DataFrame:
+                  as_of: str = DEFAULT_AS_OF, positions: DataFrame | None = None) -> DataFrame:
     """One row per feed row with ``outcome`` blank / rejected / matched / inserted.
 
     Valid rows are taken in (source_file, source_row) order: a VIN already
     stored, or on an earlier valid row, is matched; the rest are inserted
     with car_id = max stored id + 1, 2, ...  Typed car columns are prefixed
-    ``_t_``; raw feed fields are kept.
+    ``_t_``; raw feed fields are kept.  ``positions`` maps supplier row
+    numbers to ids when they differ from the stored supplier ids.
     """
-    typed = typed_feed(map_feed_columns(feed, keep_raw=True), suppliers)
+    if positions is None:
+        positions = supplier_positions(suppliers)
+    typed = typed_feed(map_feed_columns(feed, keep_raw=True), positions)
     valid = F.size("reasons") == 0
     candidates = typed.filter(~F.col("_blank") & valid)
     firsts = first_rows(candidates, "vin", ROW_KEY).select(

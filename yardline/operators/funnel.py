@@ -69,8 +69,10 @@ def funnel_by_month(views, carts, cart_items, orders, excluded=FUNNEL_EXCLUDED)
         return F.to_date(F.date_trunc("month", c))
 
     v = views.select(month(F.col("view_timestamp")).alias("month"), F.lit(1).alias("s"), "customer_id")
-    c = (cart_items.select("cart_id", "added_date").join(carts.select("cart_id", "customer_id"), "cart_id")
-         .select(month(F.col("added_date")).alias("month"), F.lit(2).alias("s"), "customer_id"))
+    # One row per (cart, month) before meeting the carts: a very large cart costs one row per task.
+    cart_months = cart_items.select("cart_id", month(F.col("added_date")).alias("month")).distinct()
+    c = (cart_months.join(carts.select("cart_id", "customer_id"), "cart_id")
+         .select("month", F.lit(2).alias("s"), "customer_id"))
     o = (orders.filter(kept_order(F.col("order_status"), excluded))
          .select(month(F.col("order_date")).alias("month"), F.lit(3).alias("s"), "customer_id"))
     members = v.unionByName(c).unionByName(o).filter(F.col("month").isNotNull()).distinct()

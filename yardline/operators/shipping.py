@@ -45,13 +45,25 @@ def carrier_performance(shipments: DataFrame) -> DataFrame:
 
 
 def carrier_performance_by_destination(shipments, items, orders, buyers_std) -> DataFrame:
-    """``buyers_std`` maps customer_id to ``standard_country``."""
-    rows = (delivered_with_dates(shipments)
-            .join(items.select("order_item_id", "order_id"), "order_item_id")
-            .join(orders.select("order_id", "customer_id"), "order_id")
-            .join(buyers_std.select("customer_id", "standard_country"), "customer_id"))
-    return (rows.groupBy("shipping_company_name", F.col("standard_country").alias("destination_country"))
-            .agg(*_carrier_aggs()))
+    """Carrier figures per destination country; ``buyers_std`` maps customer_id to ``standard_country``.
+
+    Shipments are summed per (carrier, customer) before the buyer join, so a
+    customer with a very large share of orders reaches the join as one row
+    per carrier; the means are formed from the sums at the end.
+    """
+    cost = F.col("shipping_cost_jpy").cast("double")
+    days = fractional_days(F.col("actual_arrival_date"), F.col("ship_date"))
+    per_customer = (delivered_with_dates(shipments)
+                    .join(items.select("order_item_id", "order_id"), "order_item_id")
+                    .join(orders.select("order_id", "customer_id"), "order_id")
+                    .groupBy("shipping_company_name", "customer_id")
+                    .agg(F.count(F.lit(1)).alias("n"), F.sum(cost).alias("cost_sum"),
+                         F.count(cost).alias("cost_n"), F.sum(days).alias("days_sum")))
+    return (per_customer.join(buyers_std.select("customer_id", "standard_country"), "customer_id")
+            .groupBy("shipping_company_name", F.col("standard_country").alias("destination_country"))
+            .agg(F.sum("n").alias("shipments"),
+                 (F.sum("cost_sum") / F.sum("cost_n")).alias("average_cost_jpy"),
+                 (F.sum("days_sum") / F.sum("n")).alias("average_delivery_days")))
 
 
 def in_transit_shipments(shipments, items, cars, orders, buyers, suppliers) -> DataFrame:

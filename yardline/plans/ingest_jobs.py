@@ -214,9 +214,10 @@ def review_summary_by_make_model(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     ok = (va.validate_reviews(t.review, t.buyer, t.car)
           .filter((F.col("verdict") == va.ACCEPTED) & F.coalesce(F.col("is_approved"), F.lit(False))))
-    return (ok.select("car_id", "rating").join(t.car.select("car_id", "make", "model"), "car_id")
+    per_car = ok.groupBy("car_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+    return (per_car.join(t.car.select("car_id", "make", "model"), "car_id")
             .groupBy("make", "model")
-            .agg(F.count(F.lit(1)).alias("reviews"), F.avg("rating").cast("double").alias("mean_rating")))
+            .agg(F.sum("n").alias("reviews"), (F.sum("s") / F.sum("n")).cast("double").alias("mean_rating")))
 
 
 # ---------------------------------------------------------------------------
