@@ -51,24 +51,25 @@ def test_view_ingest_writes_each_view_once_across_restarts(spark, scratch_dir):
 
 def test_car_counts_and_daily_viewers_equal_batch_after_restarts(spark, scratch_dir):
     src = os.path.join(scratch_dir, "in")
-    counts = TableStore(spark, os.path.join(scratch_dir, "counts"))
-    daily = TableStore(spark, os.path.join(scratch_dir, "daily"))
+    # Compacting after every other batch exercises snapshot plus newer changes.
+    counts = sv.ServingTable(TableStore(spark, os.path.join(scratch_dir, "counts")), "c", ["car_id"], 2)
+    daily = sv.ServingTable(TableStore(spark, os.path.join(scratch_dir, "daily")), "d", ["day_ts", "kind"], 2)
     for n, rows in enumerate((FIRST, SECOND, THIRD), start=1):
         _drop(spark, src, n, rows)
         s1 = sv.read_stream(spark, f"{src}/*", sv.VIEW_SCHEMA)
-        sv.start_serving(sv.car_view_counts(s1), counts, "c", ["car_id"],
-                         os.path.join(scratch_dir, "ck1")).awaitTermination()
+        sv.start_serving(sv.car_view_counts(s1), counts, os.path.join(scratch_dir, "ck1")).awaitTermination()
         s2 = sv.read_stream(spark, f"{src}/*", sv.VIEW_SCHEMA)
-        sv.start_serving(sv.daily_view_facts(s2), daily, "d", ["day_ts", "kind"],
-                         os.path.join(scratch_dir, "ck2")).awaitTermination()
+        sv.start_serving(sv.daily_view_facts(s2), daily, os.path.join(scratch_dir, "ck2")).awaitTermination()
+    # A replayed batch appends the same values again and changes nothing.
+    counts.append(counts.read(), 1)
     batch = spark.createDataFrame(list(_all_rows().values()), sv.VIEW_SCHEMA)
     want = {r.car_id: (r.views, r.last) for r in batch.groupBy("car_id").agg(
         F.count_distinct("product_view_id").alias("views"), F.max("view_timestamp").alias("last")).collect()}
-    got = {r.car_id: (r.views, r.last_view_at) for r in counts.read("c").collect()}
+    got = {r.car_id: (r.views, r.last_view_at) for r in counts.read().collect()}
     assert got == want
     want_daily = {r.day: (r.viewers, r.views) for r in batch.groupBy(F.to_date("view_timestamp").alias("day")).agg(
         F.count_distinct("customer_id").alias("viewers"), F.count_distinct("product_view_id").alias("views")).collect()}
-    got_daily = {r.day: (r.viewers, r.views) for r in sv.daily_viewers_table(daily.read("d")).collect()}
+    got_daily = {r.day: (r.viewers, r.views) for r in sv.daily_viewers_table(daily.read()).collect()}
     assert got_daily == want_daily
 
 

@@ -32,34 +32,31 @@ def stream_view_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(sv.VIEW_SCHEMA).parquet(clean)
 
 
-def _serve(spark: SparkSession, aggregate: DataFrame, job: str, name: str, keys: list[str]):
+def _serve(spark: SparkSession, aggregate: DataFrame, job: str, name: str, keys: list[str]) -> sv.ServingTable:
     store = fresh_store(spark, job)
-    sv.start_serving(aggregate, store, name, keys, f"{store.root}/_checkpoint").awaitTermination()
-    return store
+    table = sv.ServingTable(store, name, keys)
+    sv.start_serving(aggregate, table, f"{store.root}/_checkpoint").awaitTermination()
+    return table
 
 
 def stream_car_view_counts(spark: SparkSession, folder: str) -> DataFrame:
-    store = _serve(spark, sv.car_view_counts(_views(spark, folder)), "stream_car_view_counts",
+    table = _serve(spark, sv.car_view_counts(_views(spark, folder)), "stream_car_view_counts",
                    "car_view_counts", ["car_id"])
-    return store.read("car_view_counts").select("car_id", "views", "last_view_at")
+    return table.read().select("car_id", "views", "last_view_at")
 
 
 def stream_daily_viewers(spark: SparkSession, folder: str) -> DataFrame:
-    store = _serve(spark, sv.daily_view_facts(_views(spark, folder)), "stream_daily_viewers",
+    table = _serve(spark, sv.daily_view_facts(_views(spark, folder)), "stream_daily_viewers",
                    "daily_view_facts", ["day_ts", "kind"])
-    return sv.daily_viewers_table(store.read("daily_view_facts"))
+    return sv.daily_viewers_table(table.read())
 
 
 def stream_conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
     cart_items = sv.read_stream(spark, folder, sv.CART_ITEM_SCHEMA, glob="cart_item.parquet")
     orders = sv.read_stream(spark, folder, sv.ORDER_SCHEMA, glob="purchase_order.parquet")
     members = sv.funnel_members(_views(spark, folder), cart_items, Tables(spark, folder).shopping_cart, orders)
-    store = _serve(spark, members, "stream_conversion_funnel", "funnel", ["stage_order"])
-    try:
-        served = store.read("funnel")
-    except KeyError:
-        served = None
-    return sv.funnel_table(spark, served)
+    table = _serve(spark, members, "stream_conversion_funnel", "funnel", ["stage_order"])
+    return sv.funnel_table(spark, table.read())
 
 
 def approx_daily_viewers(spark: SparkSession, folder: str) -> DataFrame:

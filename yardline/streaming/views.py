@@ -4,9 +4,10 @@
   dropped by a watermarked de-duplication, written by the file sink whose
   commit log makes each micro-batch visible exactly once across restarts.
 * :func:`car_view_counts`, :func:`daily_view_facts`, :func:`funnel_members`
-  - streaming aggregates kept in state; :func:`start_serving` upserts each
-  micro-batch's changed rows into a versioned serving table.  An upsert of
-  absolute values is idempotent, so a replayed batch changes nothing.
+  - streaming aggregates kept in state; :func:`start_serving` appends each
+  micro-batch's changed rows (absolute values) to a :class:`ServingTable`,
+  whose reader takes the latest value per key, so a replayed batch changes
+  nothing and a batch costs only the rows it changed.
 
 Views may arrive up to ``LATENESS`` behind the newest view seen; the
 watermark keeps de-duplication state bounded by that horizon instead of by
@@ -105,26 +106,66 @@ def funnel_members(views: DataFrame, cart_items: DataFrame, carts: DataFrame, or
     return members.groupBy("stage_order").agg(F.count(F.lit(1)).alias("customers"))
 
 
-def upsert_batch(store: TableStore, name: str, keys: list[str]):
-    """A foreachBatch function merging each batch's changed rows into ``name``."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
+class ServingTable:
+    """A table of the latest value per key, fed by a streaming aggregate's updates.
+
+    Each micro-batch appends its changed rows, tagged with the batch id, to
+    a change log partitioned by batch id, so a batch costs only its changed
+    rows.  A replayed batch appends the same absolute values again, which the
+    reader's latest-per-key pick absorbs.  Every ``compact_every`` batches
+    the current values are published as a snapshot version of ``store``;
+    readers combine the latest snapshot with the newer changes.
+    """
+
+    def __init__(self, store: TableStore, name: str, keys: list[str], compact_every: int = 50):
+        self.store = store
+        self.name = name
+        self.keys = keys
+        self.compact_every = compact_every
+        self.changes = f"{store.root}/{name}_changes"
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        try:
-            previous = store.read(name)
-        except KeyError:
-            previous = None
-        merged = batch if previous is None else previous.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        run = store.begin()
-        run.write(name, merged)
-        run.publish({"batch_id": batch_id})
-    return merge
-
-
-def start_serving(aggregate: DataFrame, store: TableStore, name: str, keys: list[str], checkpoint: str,
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("append").partitionBy("batch_id").parquet(self.changes))
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def _snapshot(self):
+        version = self.store.latest()
+        if version is None:
+            return None, -1
+        return self.store.read(self.name, version=version), self.store.read_marker(version)["upto_batch"]
+
+    def read(self, upto_batch: int | None = None) -> DataFrame | None:
+        snapshot, done = self._snapshot()
+        parts = []
+        if snapshot is not None:
+            parts.append(snapshot.withColumn("batch_id", F.lit(done).cast("long")))
+        if self.store._fs.exists(self.store._Path(self.changes)):
+            newer = self.store.spark.read.parquet(self.changes).filter(F.col("batch_id") > done)
+            if upto_batch is not None:
+                newer = newer.filter(F.col("batch_id") <= upto_batch)
+            parts.append(newer)
+        if not parts:
+            return None
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        values = [c for c in rows.columns if c not in (*self.keys, "batch_id")]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
+        return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+    def compact(self, upto_batch: int) -> None:
+        current = self.read(upto_batch)
+        run = self.store.begin()
+        run.write(self.name, current)
+        run.publish({"upto_batch": upto_batch})
+
+
+def start_serving(aggregate: DataFrame, table: ServingTable, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
-    """Keep ``name`` in ``store`` current with the streaming aggregate's updated rows."""
-    writer = (aggregate.writeStream.outputMode("update").foreachBatch(upsert_batch(store, name, keys))
+    """Keep ``table`` current with the streaming aggregate's updated rows."""
+    writer = (aggregate.writeStream.outputMode("update").foreachBatch(table.append)
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
