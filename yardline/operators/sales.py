@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardline.functions.domains import SALES_EXCLUDED, kept_order, money_zero
+from yardline.functions.domains import FUNNEL_EXCLUDED, SALES_EXCLUDED, kept_order, money_zero
 
 PERIODS = ("day", "week", "month")
 
@@ -111,3 +111,32 @@ def segment_revenue_by_make(items: DataFrame, cars: DataFrame, orders: DataFrame
             .groupBy("rfm_segment", "make")
             .agg(F.sum("n").cast("bigint").alias("units_sold"),
                  F.sum("revenue").cast("decimal(25,2)").alias("total_revenue_jpy")))
+
+
+def supplier_performance(cars: DataFrame, items: DataFrame, orders: DataFrame, suppliers: DataFrame,
+                         excluded=FUNNEL_EXCLUDED) -> DataFrame:
+    """Per auction supplier: cars listed, cars sold, item revenue and days to the first sale.
+
+    A car is sold when an item of a valid order (not cancelled or waiting for
+    confirmation) holds it.  Items are summed per car before meeting the car
+    table; days run from the car's inventory date to its first valid order.
+    Every supplier appears, with zeros when it has no cars.
+    """
+    valid = orders.filter(kept_order(F.col("order_status"), excluded)).select("order_id", "order_date")
+    per_car = (items.select("order_id", "car_id", "unit_price_jpy").join(valid, "order_id")
+               .groupBy("car_id").agg(F.sum("unit_price_jpy").alias("revenue"),
+                                      F.min("order_date").alias("first_order_at")))
+    days = (F.unix_micros("first_order_at") - F.unix_micros("date_added_to_inventory")) / F.lit(86_400e6)
+    per_supplier = (cars.select("car_id", "supplier_id", "date_added_to_inventory")
+                    .join(per_car, "car_id", "left")
+                    .groupBy("supplier_id")
+                    .agg(F.count(F.lit(1)).alias("cars_listed"),
+                         F.count("revenue").alias("cars_sold"),
+                         F.sum("revenue").alias("item_revenue_jpy"),
+                         F.avg(days).alias("mean_days_to_order")))
+    return suppliers.select("supplier_id", "supplier_name").join(per_supplier, "supplier_id", "left").select(
+        "supplier_id", "supplier_name",
+        F.coalesce(F.col("cars_listed"), F.lit(0)).cast("bigint").alias("cars_listed"),
+        F.coalesce(F.col("cars_sold"), F.lit(0)).cast("bigint").alias("cars_sold"),
+        F.coalesce(F.col("item_revenue_jpy"), money_zero()).cast("decimal(25,2)").alias("item_revenue_jpy"),
+        F.col("mean_days_to_order").cast("double").alias("mean_days_to_order"))

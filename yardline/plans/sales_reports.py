@@ -1,5 +1,6 @@
 """Sales reports: revenue by period, by make and model, the make/model
-hierarchy, the order-total check and revenue per RFM segment.
+hierarchy, the order-total check, revenue per RFM segment and the
+performance of each auction supplier as a source of stock that sells.
 
 Jobs take ``(spark, folder)``; ``*_SQL`` constants state each result in plain
 SQL (DuckDB dialect) for testing.
@@ -50,6 +51,11 @@ def segment_revenue_by_make(spark: SparkSession, folder: str) -> DataFrame:
     return sa.segment_revenue_by_make(t.order_item, t.car, t.purchase_order, segments)
 
 
+def supplier_performance(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return sa.supplier_performance(t.car, t.order_item, t.purchase_order, t.auction_supplier)
+
+
 def _sales_by_period_sql(period_expr: str) -> str:
     return f"""
 SELECT {period_expr} AS order_period,
@@ -112,3 +118,23 @@ JOIN purchase_order o ON o.order_id = i.order_id AND o.order_status <> 'cancelle
 JOIN seg ON seg.customer_id = o.customer_id
 GROUP BY seg.rfm_segment, c.make
 """
+
+SUPPLIER_PERFORMANCE_SQL = """
+WITH per_car AS (
+  SELECT i.car_id, sum(i.unit_price_jpy) AS revenue, min(o.order_date) AS first_order_at
+  FROM order_item i JOIN purchase_order o ON o.order_id = i.order_id
+  WHERE o.order_status NOT IN ('cancelled', 'pending_confirmation')
+  GROUP BY i.car_id),
+per_supplier AS (
+  SELECT c.supplier_id, count(*) AS cars_listed, count(p.revenue) AS cars_sold,
+         sum(p.revenue) AS item_revenue_jpy,
+         avg((epoch_us(p.first_order_at) - epoch_us(c.date_added_to_inventory)) / 86400000000.0)
+           AS mean_days_to_order
+  FROM car c LEFT JOIN per_car p ON p.car_id = c.car_id
+  GROUP BY c.supplier_id)
+SELECT s.supplier_id, s.supplier_name, CAST(coalesce(p.cars_listed, 0) AS BIGINT) AS cars_listed,
+       CAST(coalesce(p.cars_sold, 0) AS BIGINT) AS cars_sold,
+       CAST(coalesce(p.item_revenue_jpy, 0) AS DECIMAL(25,2)) AS item_revenue_jpy,
+       CAST(p.mean_days_to_order AS DOUBLE) AS mean_days_to_order
+FROM auction_supplier s LEFT JOIN per_supplier p ON p.supplier_id = s.supplier_id
+"""
