@@ -224,3 +224,19 @@ def country_coverage(buyers: DataFrame, places: DataFrame) -> DataFrame:
     return countries.join(per_std, countries.name == per_std.standard_country, "left").select(
         F.col("name").alias("country"),
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("number_of_customers"))
+
+
+def repeat_purchase_rate(buyers: DataFrame, orders: DataFrame, excluded=SALES_EXCLUDED) -> DataFrame:
+    """Per registration month: buyers, buyers with two or more kept orders, and their share.
+
+    Orders are counted per customer before meeting the buyer table; buyers
+    without a registration date form the NULL cohort.
+    """
+    per_customer = (orders.filter(kept_order(F.col("order_status"), excluded))
+                    .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")))
+    cohort = F.to_date(F.date_trunc("month", F.col("registration_date"))).alias("cohort_month")
+    return (buyers.select("customer_id", "registration_date").join(per_customer, "customer_id", "left")
+            .groupBy(cohort)
+            .agg(F.count(F.lit(1)).alias("buyers"),
+                 F.count_if(F.coalesce(F.col("n"), F.lit(0)) >= 2).alias("repeat_buyers"))
+            .withColumn("repeat_rate", (F.col("repeat_buyers") / F.col("buyers")).cast("double")))

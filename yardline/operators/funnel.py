@@ -139,3 +139,29 @@ def car_engagement_summary(cars, views, cart_items, items, orders, excluded=FUNN
     out = cars.select("car_id").join(v, "car_id", "left").join(c, "car_id", "left").join(o, "car_id", "left")
     return out.select("car_id", *[F.coalesce(F.col(x), F.lit(0)).cast("bigint").alias(x)
                                   for x in ("views", "viewers", "cart_adds", "valid_orders")])
+
+
+def cart_to_order_lag(cart_items: DataFrame, carts: DataFrame, items: DataFrame, orders: DataFrame,
+                      cars: DataFrame, excluded=FUNNEL_EXCLUDED) -> DataFrame:
+    """Per car make: cart adds later ordered, and the median whole days from add to order.
+
+    For each dated cart add, the order is the earliest valid order of the
+    same car by the cart's owner at or after the add.  Orders are reduced to
+    one row per (customer, car, order date) before the join, and lags are
+    whole days, so the exact median keeps one counter per distinct day.
+    """
+    adds = (cart_items.filter(F.col("added_date").isNotNull()).select("cart_item_id", "cart_id", "car_id", "added_date")
+            .join(carts.select("cart_id", "customer_id"), "cart_id"))
+    valid = orders.filter(kept_order(F.col("order_status"), excluded) & F.col("order_date").isNotNull()).select(
+        "order_id", "customer_id", "order_date")
+    bought = items.select("order_id", "car_id").join(valid, "order_id").select(
+        "customer_id", "car_id", "order_date").distinct()
+    first = (adds.join(bought, ["customer_id", "car_id"])
+             .filter(F.col("order_date") >= F.col("added_date"))
+             .groupBy("cart_item_id", "car_id", "added_date").agg(F.min("order_date").alias("ordered_at")))
+    lags = first.select("car_id", F.floor((F.unix_micros("ordered_at") - F.unix_micros("added_date"))
+                                          / F.lit(86_400e6)).cast("bigint").alias("lag_days"))
+    return (lags.join(cars.select("car_id", "make"), "car_id")
+            .groupBy("make")
+            .agg(F.count(F.lit(1)).alias("cart_adds_ordered"),
+                 F.percentile(F.col("lag_days"), F.lit(0.5)).cast("double").alias("median_days_to_order")))

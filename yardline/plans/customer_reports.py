@@ -55,6 +55,11 @@ def country_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return cu.country_coverage(t.buyer, t.geo_place)
 
 
+def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return cu.repeat_purchase_rate(t.buyer, t.purchase_order)
+
+
 RFM_METRICS_SQL = """
 WITH agg AS (
   SELECT customer_id,
@@ -147,3 +152,13 @@ FROM seg JOIN buyer b USING (customer_id)
 LEFT JOIN s ON b.country = s.raw_country
 GROUP BY ALL
 """
+
+REPEAT_PURCHASE_RATE_SQL = """
+WITH n AS (SELECT customer_id, count(*) AS n FROM purchase_order WHERE order_status <> 'cancelled'
+           GROUP BY customer_id)
+SELECT CAST(date_trunc('month', b.registration_date AT TIME ZONE 'UTC') AS DATE) AS cohort_month,
+       count(*) AS buyers, count(*) FILTER (WHERE coalesce(n.n, 0) >= 2) AS repeat_buyers,
+       CAST(count(*) FILTER (WHERE coalesce(n.n, 0) >= 2) AS DOUBLE) / count(*) AS repeat_rate
+FROM buyer b LEFT JOIN n ON n.customer_id = b.customer_id
+GROUP BY 1
+"""

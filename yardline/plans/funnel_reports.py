@@ -54,6 +54,11 @@ def car_engagement_summary(spark: SparkSession, folder: str) -> DataFrame:
                                      t.purchase_order)
 
 
+def cart_to_order_lag(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return fu.cart_to_order_lag(t.cart_item, t.shopping_cart, t.order_item, t.purchase_order, t.car)
+
+
 _VALID = "order_status NOT IN ('cancelled', 'pending_confirmation')"
 
 CONVERSION_FUNNEL_SQL = f"""
@@ -141,3 +146,23 @@ SELECT c.car_id,
         WHERE i.car_id = c.car_id AND o.{_VALID}) AS BIGINT) AS valid_orders
 FROM car c
 """
+
+CART_TO_ORDER_LAG_SQL = f"""
+WITH adds AS (
+  SELECT ci.cart_item_id, ci.car_id, ci.added_date, sc.customer_id
+  FROM cart_item ci JOIN shopping_cart sc ON sc.cart_id = ci.cart_id WHERE ci.added_date IS NOT NULL),
+bought AS (
+  SELECT DISTINCT o.customer_id, i.car_id, o.order_date
+  FROM order_item i JOIN purchase_order o ON o.order_id = i.order_id
+  WHERE o.{_VALID} AND o.order_date IS NOT NULL),
+firsts AS (
+  SELECT a.cart_item_id, a.car_id, a.added_date, min(b.order_date) AS ordered_at
+  FROM adds a JOIN bought b ON b.customer_id = a.customer_id AND b.car_id = a.car_id
+  WHERE b.order_date >= a.added_date
+  GROUP BY a.cart_item_id, a.car_id, a.added_date)
+SELECT c.make, count(*) AS cart_adds_ordered,
+       quantile_cont(floor((epoch_us(f.ordered_at) - epoch_us(f.added_date)) / 86400000000.0), 0.5)
+         AS median_days_to_order
+FROM firsts f JOIN car c ON c.car_id = f.car_id
+GROUP BY c.make
+"""
