@@ -25,11 +25,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Attribute access to the tables of one folder: ``Tables(spark, d).car``."""
+    """Attribute access to the tables of one folder: ``Tables(spark, d).car``.
+
+    Stored times are UTC and the reports cut days, weeks and months in UTC,
+    so the session's time zone is pinned to UTC.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
