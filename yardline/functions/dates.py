@@ -16,8 +16,8 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def ts_lit(value: str) -> Column:
-    """A UTC timestamp literal."""
-    return F.lit(value).cast("timestamp")
+    """A UTC timestamp literal, whatever the session time zone."""
+    return F.lit(value + "Z").cast("timestamp")
 
 
 def whole_days(later: Column, earlier: Column) -> Column:

@@ -119,13 +119,13 @@ def propagate_deletes(tables: dict[str, DataFrame], table: str, keys: DataFrame,
 
 def inactive_buyers_without_orders(buyers: DataFrame, orders: DataFrame,
                                    before: str = "2023-01-01 00:00:00") -> DataFrame:
-    stale = buyers.filter(F.col("last_activity_date") < F.lit(before).cast("timestamp"))
+    stale = buyers.filter(F.col("last_activity_date") < ts_lit(before))
     return stale.join(orders.select("customer_id"), "customer_id", "left_anti").select("customer_id")
 
 
 def old_sold_cars(cars: DataFrame, before: str = "2022-01-01 00:00:00") -> DataFrame:
     return cars.filter((F.col("status") == "sold")
-                       & (F.col("date_added_to_inventory") < F.lit(before).cast("timestamp"))).select("car_id")
+                       & (F.col("date_added_to_inventory") < ts_lit(before))).select("car_id")
 
 
 # ---------------------------------------------------------------------------

@@ -15,11 +15,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardline.functions.dates import DEFAULT_AS_OF
+from yardline.functions.dates import DEFAULT_AS_OF, ts_lit
 from yardline.operators import feed as fd
 from yardline.operators import validate as va
 from yardline.operators.keys import assign_dense_ids, max_key
-from yardline.session import shared_dir
+from yardline.session import pin_utc, shared_dir
 from yardline.sources.csv_files import read_csv, write_csv
 from yardline.sources.store import TableStore
 from yardline.sources.tables import Tables, table_path
@@ -32,6 +32,7 @@ def fresh_store(spark: SparkSession, job: str) -> TableStore:
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The auction feed with its declared all-text schema."""
+    pin_utc(spark)
     return spark.read.schema(fd.FEED_SCHEMA).parquet(table_path(folder, "car_feed"))
 
 
@@ -254,7 +255,7 @@ def append_reviews(stored: DataFrame, batch: DataFrame, buyers: DataFrame, cars:
 
 def split_review_batch(reviews: DataFrame, cutoff: str = "2024-07-01 00:00:00") -> tuple[DataFrame, DataFrame]:
     """Stored part (reviewed before ``cutoff`` or undated) and the batch of later reviews."""
-    before = F.col("review_date").isNull() | (F.col("review_date") < F.lit(cutoff).cast("timestamp"))
+    before = F.col("review_date").isNull() | (F.col("review_date") < ts_lit(cutoff))
     stored = reviews.filter(before)
     batch = reviews.filter(~before).withColumnRenamed("review_id", "source_review_id")
     return stored, batch

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yardline.session import pin_utc
+
 SHOP_TABLES = (
     "buyer", "car", "purchase_order", "order_item", "shipping_logistics",
     "shopping_cart", "cart_item", "review", "product_view_history", "car_feed",
@@ -34,8 +36,7 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
-            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        pin_utc(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

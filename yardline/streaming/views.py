@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yardline.functions.domains import FUNNEL_EXCLUDED, kept_order
 from yardline.operators.funnel import STAGES
+from yardline.session import pin_utc
 from yardline.sources.store import TableStore
 
 LATENESS = "21 days"
@@ -48,6 +49,7 @@ ORDER_SCHEMA = T.StructType([
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, glob: str | None = None,
                 files_per_trigger: int = 1) -> DataFrame:
     """Parquet files arriving under ``path`` as a stream with a declared schema."""
+    pin_utc(spark)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
