@@ -5,9 +5,10 @@ with a map-side partial aggregate, and only then joins the buyer table, so the
 order table is never joined row by row to buyers.
 
 Country standardization matches the *distinct* typed country values, never the
-buyer rows, against the country list and joins the result back.  Fuzzy
-candidates are found with equi-joins (shared substrings, shared deletion
-variants) and then verified, so no step pairs every value with every country.
+buyer rows, against the country list and joins the result back.  Candidates
+are found with one equi-join on tagged keys (the value, shared substrings,
+shared deletion variants) and then verified, so no step pairs every value
+with every country.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from yardline.functions.dates import DEFAULT_AS_OF, ts_lit
 from yardline.functions.domains import SALES_EXCLUDED, kept_order, money_zero
 from yardline.functions.joins import bounded_broadcast
 from yardline.functions.text import strip_ws
-from yardline.session import shared_dir
 
 # ---------------------------------------------------------------------------
 # RFM
@@ -155,46 +155,52 @@ def standardize_countries(values: DataFrame, places: DataFrame, col: str = "coun
     countries within edit distance 2 of t.  Within a rule the smallest edit
     distance wins, then the first name in code-point order.  Otherwise the
     value is kept unchanged.  Returns ``raw_country, standard_country``.
+
+    Every rule is one equi-join key: each distinct value emits tagged probe
+    keys (itself, t, t's substrings, t's deletion variants) and the country
+    list emits the matching tagged targets, so one join of the probes with
+    the small target table finds all candidates, which are then verified.
     """
-    # The distinct values feed every rule below; checkpointing them (to the
-    # shared folder) scans the source column once instead of once per rule.
-    shared_dir(values.sparkSession)
-    raw = (values.select(F.col(col).alias("raw_country")).distinct()
-           .withColumn("t", F.lower(strip_ws(F.col("raw_country")))).checkpoint())
-    keyed = raw.filter(F.col("raw_country").isNotNull() & (F.col("t") != ""))
-
-    countries = bounded_broadcast(country_list(places).withColumn("key", F.lower("name")))
-    aliases = bounded_broadcast(
-        places.filter(F.col("place_kind") == "alias")
-        .select(F.col("place_name").alias("alias_name"), F.col("standard_name").alias("target")))
+    raw = values.select(F.col(col).alias("raw_country")).distinct().withColumn(
+        "t", F.lower(strip_ws(F.col("raw_country"))))
+    countries = country_list(places).withColumn("key", F.lower("name"))
     max_len = countries.agg(F.max(F.char_length("key"))).first()[0] or 0
 
-    alias_hits = (keyed.join(aliases, keyed.raw_country == aliases.alias_name)
-                  .select("raw_country", F.lit(1).alias("rule"), F.lit(0).alias("dist"),
-                          F.col("target").alias("name")))
-    exact_hits = (keyed.join(countries, keyed.t == countries.key)
-                  .select("raw_country", F.lit(2).alias("rule"), F.lit(0).alias("dist"), "name"))
-
-    long_t = keyed.filter(F.char_length("t") >= 4)
-    country_subs = countries.select("name", "key", F.explode(_substrings("key", "char_length(key)")).alias("sub"))
-    in_country = long_t.join(country_subs, long_t.t == country_subs.sub).select("raw_country", "t", "name", "key")
-    t_subs = long_t.select("raw_country", "t", F.explode(_substrings("t", str(max_len))).alias("sub"))
-    in_text = t_subs.join(countries, t_subs.sub == countries.key).select("raw_country", "t", "name", "key")
-    contain_hits = (in_country.unionByName(in_text).distinct()
-                    .select("raw_country", F.lit(3).alias("rule"),
-                            F.levenshtein("t", "key").alias("dist"), "name"))
-
-    short_t = keyed.filter(F.char_length("t") <= max_len + 2)
-    t_vars = short_t.select("raw_country", "t", F.explode(_deletion_variants("t")).alias("v"))
-    c_vars = countries.select("name", "key", F.explode(_deletion_variants("key")).alias("v"))
-    fuzzy_hits = (t_vars.join(c_vars, "v").select("raw_country", "t", "name", "key").distinct()
-                  .withColumn("dist", F.levenshtein("t", "key"))
-                  .filter(F.col("dist") <= 2)
-                  .select("raw_country", F.lit(4).alias("rule"), "dist", "name"))
-
-    best = (alias_hits.unionByName(exact_hits).unionByName(contain_hits).unionByName(fuzzy_hits)
+    def tagged(tag: str, keys: Column) -> Column:
+        return F.transform(keys, lambda k: F.struct(F.lit(tag).alias("tag"), k.alias("k")))
+
+    t = F.col("t")
+    n = F.char_length(t)
+    none = F.array().cast("array<struct<tag:string,k:string>>")
+    probes = F.when(F.col("raw_country").isNull() | (t == ""), none).otherwise(F.concat(
+        tagged("alias", F.array(F.col("raw_country"))),
+        tagged("exact", F.array(t)),
+        F.when(n >= 4, tagged("in_country", F.array(t))).otherwise(none),
+        F.when(n >= 4, tagged("in_text", _substrings("t", str(max_len)))).otherwise(none),
+        F.when(n <= max_len + 2, tagged("fuzzy", _deletion_variants("t"))).otherwise(none)))
+    probe_rows = raw.select("raw_country", "t", F.explode(probes).alias("p")).select(
+        "raw_country", "t", F.col("p.tag").alias("tag"), F.col("p.k").alias("k"))
+
+    aliases = places.filter(F.col("place_kind") == "alias").select(
+        F.lit("alias").alias("tag"), F.col("place_name").alias("k"), F.col("standard_name").alias("name"),
+        F.lower("standard_name").alias("key"))
+    targets = bounded_broadcast(
+        aliases
+        .unionByName(countries.select(F.lit("exact").alias("tag"), F.col("key").alias("k"), "name", "key"))
+        .unionByName(countries.select(F.lit("in_country").alias("tag"),
+                                      F.explode(_substrings("key", "char_length(key)")).alias("k"), "name", "key"))
+        .unionByName(countries.select(F.lit("in_text").alias("tag"), F.col("key").alias("k"), "name", "key"))
+        .unionByName(countries.select(F.lit("fuzzy").alias("tag"), F.explode(_deletion_variants("key")).alias("k"),
+                                      "name", "key")))
+
+    rule = (F.when(F.col("tag") == "alias", 1).when(F.col("tag") == "exact", 2)
+            .when(F.col("tag").isin("in_country", "in_text"), 3).otherwise(4))
+    dist = F.when(F.col("tag").isin("alias", "exact"), F.lit(0)).otherwise(F.levenshtein("t", "key"))
+    best = (probe_rows.join(targets, ["tag", "k"])
+            .select("raw_country", rule.alias("rule"), dist.alias("dist"), "name")
+            .filter((F.col("rule") < 4) | (F.col("dist") <= 2))
             .groupBy("raw_country").agg(F.min(F.struct("rule", "dist", "name")).alias("best")))
-    blank = F.col("raw_country").isNull() | (F.col("t") == "")
+    blank = F.col("raw_country").isNull() | (t == "")
     return raw.join(best, "raw_country", "left").select(
         "raw_country",
         F.when(blank, F.lit(None).cast("string"))

@@ -41,4 +41,7 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
+        # DataFrames are immutable plans, so one read per table serves every use.
+        df = read_table(self.spark, self.folder, name)
+        setattr(self, name, df)
+        return df
