@@ -1,64 +1,54 @@
 """Approximate summaries with bounded memory per task.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose
-register array has a fixed size per group whatever the data volume, and
-merges across partitions.  Quantiles use the Greenwald-Khanna style sketch
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``, Apache
+DataSketches): a sketch starts as an exact list of hashed values and turns
+into a fixed-size register array only when it grows, so small groups are
+counted exactly, partial sketches shuffle small, and a sketch never
+exceeds 2^lgK registers whatever the data volume.  Quantiles use the sketch
 behind ``percentile_approx``, whose rank error is at most n / accuracy.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardline.functions.joins import bounded_broadcast
 from yardline.operators import funnel as fu
 from yardline.operators.inventory import viewed_population
 
-# Relative standard deviation asked of the distinct-count sketches.  0.007
-# selects 2^15 registers (standard error about 0.57%), so a 2% error is a
-# 3.5-sigma event; 0.01 selects 2^14 registers for the 5% daily bound.
-FUNNEL_RSD = 0.007
-DAILY_RSD = 0.01
+# log2 of the register count.  14 gives a relative standard error near
+# 0.8% (the per-day bound is 5%); 16 gives about 0.4%, so the funnel's 2%
+# bound is about five standard errors.
+DAILY_LG_K = 14
+FUNNEL_LG_K = 16
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-# Days whose sketch estimate is at most this many viewers are counted
-# exactly; their rows are few by definition, so the exact pass stays small.
-SMALL_DAY = 150
+def approx_distinct(col: str, lg_k: int) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
 
 
-def approx_daily_viewers(views: DataFrame, rsd: float = DAILY_RSD, small: int = SMALL_DAY) -> DataFrame:
-    """Distinct viewers per day: a HyperLogLog++ estimate, exact for small days.
+def approx_daily_viewers(views: DataFrame, lg_k: int = DAILY_LG_K) -> DataFrame:
+    """Distinct viewers per UTC day of view time, estimated with one sketch per day."""
+    return (views.filter(F.col("view_timestamp").isNotNull())
+            .groupBy(F.to_date("view_timestamp").alias("day"))
+            .agg(approx_distinct("customer_id", lg_k).cast("double").alias("viewers_estimate")))
 
-    The sketch's error is relative, so a day with a few dozen viewers could
-    be off by a viewer or two; those days are recounted exactly over their
-    distinct (day, customer) pairs.
-    """
-    dated = views.filter(F.col("view_timestamp").isNotNull()).select(
-        F.to_date("view_timestamp").alias("day"), "customer_id")
-    est = dated.groupBy("day").agg(F.approx_count_distinct("customer_id", rsd).alias("est"))
-    small_days = bounded_broadcast(est.filter(F.col("est") <= small).select("day"))
-    exact = (dated.join(small_days, "day", "left_semi").groupBy("day")
-             .agg(F.count_distinct("customer_id").alias("exact")))
-    return est.join(exact, "day", "left").select(
-        "day", F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("viewers_estimate"))
-
-
-def approx_conversion_funnel(views, carts, cart_items, orders, rsd: float = FUNNEL_RSD) -> DataFrame:
-    """Three stage counts estimated with HyperLogLog++ instead of exact distincts."""
+
+def approx_conversion_funnel(views, carts, cart_items, orders, lg_k: int = FUNNEL_LG_K) -> DataFrame:
+    """Three stage counts estimated with sketches instead of exact distincts."""
     carted = carts.join(cart_items.select("cart_id"), "cart_id", "left_semi")
     valid = orders.filter(~F.col("order_status").isin(*fu.FUNNEL_EXCLUDED))
     parts = [
-        views.agg(F.lit(1).alias("stage_order"), F.approx_count_distinct("customer_id", rsd).alias("c")),
-        carted.agg(F.lit(2).alias("stage_order"), F.approx_count_distinct("customer_id", rsd).alias("c")),
-        valid.agg(F.lit(3).alias("stage_order"), F.approx_count_distinct("customer_id", rsd).alias("c")),
+        views.agg(F.lit(1).alias("stage_order"), approx_distinct("customer_id", lg_k).alias("c")),
+        carted.agg(F.lit(2).alias("stage_order"), approx_distinct("customer_id", lg_k).alias("c")),
+        valid.agg(F.lit(3).alias("stage_order"), approx_distinct("customer_id", lg_k).alias("c")),
     ]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     names = F.create_map(*[x for order, name in fu.STAGES for x in (F.lit(order), F.lit(name))])
     return out.select(F.col("stage_order").cast("int").alias("stage_order"), names[F.col("stage_order")].alias("stage"),
-                      F.col("c").cast("double").alias("customers_estimate"))
+                      F.coalesce(F.col("c"), F.lit(0)).cast("double").alias("customers_estimate"))
 
 
 def approx_view_threshold(engagement: DataFrame, q: float = 0.75,
