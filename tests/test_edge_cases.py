@@ -192,3 +192,45 @@ def test_feed_load_outcomes_and_reasons(spark, sf_small):
     ins = {r.source_row: r for r in fd.inserted_cars(fd.classify_feed(_feed(spark, rows), cars, suppliers)).collect()}
     assert str(ins[9].current_listing_price_jpy) == "12.35" and ins[9].supplier_id == 7
     assert ins[1].description == "a, \"b\"\nc" and ins[1].photos_url is None
+
+
+VIEWS = "product_view_id long, customer_id long, car_id long, view_timestamp timestamp"
+CARTS = "cart_id long, customer_id long"
+CART_ITEMS = "cart_item_id long, cart_id long, car_id long, added_date timestamp"
+ITEMS = "order_item_id long, order_id long, car_id long, unit_price_jpy decimal(15,2)"
+CARS = ("car_id long, make string, model string, year int, current_listing_price_jpy decimal(15,2), "
+        "status string, view_count int, add_to_cart_count int, add_to_wishlist_count int, "
+        "date_added_to_inventory timestamp")
+
+
+def test_empty_inputs_give_zero_rows_where_promised(spark):
+    from yardline.operators import funnel as fu
+    from yardline.operators import sales as sa
+    empty = {name: spark.createDataFrame([], schema) for name, schema in
+             (("views", VIEWS), ("carts", CARTS), ("cart_items", CART_ITEMS), ("items", ITEMS), ("orders", ORDERS),
+              ("cars", CARS))}
+    funnel = fu.conversion_funnel(empty["views"], empty["carts"], empty["cart_items"], empty["orders"]).collect()
+    assert [(r.stage_order, r.customers) for r in sorted(funnel)] == [(1, 0), (2, 0), (3, 0)]
+    rates = fu.funnel_conversion_rates(fu.conversion_funnel(
+        empty["views"], empty["carts"], empty["cart_items"], empty["orders"])).collect()
+    assert all(r.share_of_previous is None for r in rates)
+    hierarchy = sa.sales_hierarchy(sa.sales_by_make_model(empty["items"], empty["cars"], empty["orders"])).collect()
+    assert [(r.level, r.make, r.units_sold, float(r.total_revenue_jpy)) for r in hierarchy] == [("all", None, 0, 0.0)]
+    kpis = inv.inventory_kpis(inv.inventory_engagement(empty["cars"])).first()
+    assert (kpis.available_cars, float(kpis.total_listing_value_jpy), kpis.mean_age_days) == (0, 0.0, None)
+    assert fu.top_abandoned_cars(empty["cart_items"], empty["cars"], empty["items"], empty["orders"]).count() == 0
+
+
+def test_top_abandoned_cars_breaks_ties_by_car_id(spark):
+    from yardline.operators import funnel as fu
+    # Made-up carts: twelve cars added twice each, car 99 three times, car 5 also sold.
+    t0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    adds = [(i * 10 + k, 1, car, t0) for i, car in enumerate([*range(1, 13), 99]) for k in range(2)]
+    adds.append((999, 1, 99, t0))
+    cars = spark.createDataFrame(
+        [(c, "Make", "M", 2000, dt_dec(1), "available", 0, 0, 0, t0) for c in [*range(1, 13), 99]], CARS)
+    orders = spark.createDataFrame([(1, 7, t0, dt_dec(1), "completed")], ORDERS)
+    items = spark.createDataFrame([(1, 1, 5, dt_dec(1))], ITEMS)
+    top = fu.top_abandoned_cars(spark.createDataFrame(adds, CART_ITEMS), cars, items, orders).collect()
+    ranked = sorted(top, key=lambda r: (-r.times_added_to_cart, r.car_id))
+    assert [r.car_id for r in ranked] == [99, 1, 2, 3, 4, 6, 7, 8, 9, 10]
