@@ -99,3 +99,14 @@ def test_unpublished_run_stays_invisible_and_reload_inserts_nothing(spark, sf_mi
 def test_store_read_without_published_table_raises(spark, scratch_dir):
     with pytest.raises(KeyError):
         TableStore(spark, os.path.join(scratch_dir, "nothing")).read("car")
+
+
+def test_second_export_replaces_the_visible_version(spark, sf_odd):
+    from yardline.session import shared_dir
+    store = TableStore(spark, f"{shared_dir(spark)}/yardline/exports/car_csv")
+    first = ingest_jobs.export_car_csv(spark, sf_odd)
+    v1 = store.latest()
+    second = ingest_jobs.export_car_csv(spark, sf_odd)
+    v2 = store.latest()
+    assert v2 > v1
+    assert second.exceptAll(first).count() == 0 and first.exceptAll(second).count() == 0
