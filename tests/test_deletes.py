@@ -26,3 +26,17 @@ def test_buyer_delete_cascade_leaves_no_dangling_rows(spark, sf_mid):
     assert orphans_before.exceptAll(after["review"]).count() == 0
     assert after["purchase_order"].count() == tables["purchase_order"].count()
     assert after["buyer"].count() == tables["buyer"].count() - gone.count()
+
+
+def test_blocked_car_delete_changes_no_table(spark, sf_mid, scratch_dir):
+    from yardline.plans.maintenance_jobs import delete_old_sold_cars
+    from yardline.sources.store import TableStore
+    tables = shop_tables(spark, sf_mid)
+    store = TableStore(spark, f"{scratch_dir}/cars")
+    blocked, version = delete_old_sold_cars(tables, store)
+    written = store.read_marker(version)["tables"]
+    if blocked.count() > 0:
+        assert written == ["blocked_cars"]
+    else:
+        assert "car" in written
+        assert store.read("car", version=version).count() < tables["car"].count()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from yardline.operators import maintenance as mt
 from yardline.plans.ingest_jobs import fresh_store
+from yardline.sources.store import TableStore
 from yardline.sources.tables import Tables
 
 SEED = 42
@@ -56,19 +57,22 @@ def propagate_buyer_deletes(spark: SparkSession, folder: str) -> DataFrame:
     return before.join(now, "table_name").select("table_name", "rows_before", "rows_after")
 
 
-def propagate_car_deletes(spark: SparkSession, folder: str) -> DataFrame:
-    """Try to delete old sold cars; publish the cascade only when no order item blocks it."""
-    tables = shop_tables(spark, folder)
+def delete_old_sold_cars(tables: dict[str, DataFrame], store: TableStore) -> tuple[DataFrame, str]:
+    """Publish the blocking order items and, only when nothing blocks, the cascaded tables."""
     keys = mt.old_sold_cars(tables["car"])
     result = mt.propagate_deletes(tables, "car", keys)
     blocked = result.blocked["order_item.car_id"].select(
         F.col("key").alias("car_id"), F.col("rows").alias("order_item_rows"))
-    run = fresh_store(spark, "car_deletes").begin()
+    run = store.begin()
     blocked = run.write("blocked_cars", blocked)
     if blocked.limit(1).count() == 0:
-        for name in result.changed:
-            run.write(name, result.tables[name])
-    run.publish({"job": "car_deletes"})
+        run.write_all({name: result.tables[name] for name in result.changed})
+    return blocked, run.publish({"job": "car_deletes"})
+
+
+def propagate_car_deletes(spark: SparkSession, folder: str) -> DataFrame:
+    """Try to delete old sold cars; publish the cascade only when no order item blocks it."""
+    blocked, _ = delete_old_sold_cars(shop_tables(spark, folder), fresh_store(spark, "car_deletes"))
     return blocked
 
 
