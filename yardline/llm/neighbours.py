@@ -64,10 +64,10 @@ def search(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids:
     """(query, point, cosine) for the ``k`` nearest that each query finds among ``points``."""
     lengths = np.sqrt((points * points).sum(1))
     project = np.random.default_rng(points.shape[1]).standard_normal((points.shape[1], dims))
-    tree, limit, found = KdTree(points / lengths[:, None] @ project), chi_square_limit(certainty, dims), []
+    tree, limit, found = KdTree(np.einsum("ij,jk->ik", points / lengths[:, None], project)), chi_square_limit(certainty, dims), []
     for query, own in zip(queries, query_ids):
         length = math.sqrt((query * query).sum())
-        order, least = tree.by_distance(query / length @ project)
+        order, least = tree.by_distance(np.einsum("j,jk->k", query / length, project))
         best_ids, best = np.empty(0, np.int64), np.empty(0)
         at, step = 0, 2
         while at < len(order):

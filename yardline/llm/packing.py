@@ -13,6 +13,7 @@ from __future__ import annotations
 import struct
 import zlib
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from yardline.llm.common import field, map_batches, stored
 from yardline.llm.tokens import END_ID, encoder, tokenizer_source
 
 LENGTH = 2048
-CLASSES = 256  # piece lengths are told apart to LENGTH / CLASSES tokens
+CLASSES = 128  # piece lengths are told apart to LENGTH / CLASSES tokens
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, id_col: str = "doc_id",
@@ -93,14 +94,16 @@ def plan_patterns(counts: dict[int, int], room: int = CLASSES, rounds: int = 300
     if not len(sizes):
         return []
     need = np.array([counts[int(s)] for s in sizes], float)
-    basis = np.diag(room // sizes).astype(float)
-    for i in range(rounds):
-        if i % 100 == 0:
-            inverse = np.linalg.inv(basis)  # afresh, as the updates below add rounding errors
+    basis, inverse = np.diag(room // sizes).astype(float), np.diag(1 / (room // sizes))
+    # Sums by einsum: a multithreaded linear algebra library can lock up in a process that has forked.
+    times = partial(np.einsum, "ij,j->i")
+    for i in range(1, rounds):
+        if i % 100 == 0:  # take out the rounding errors that the updates below add
+            inverse = 2 * inverse - np.einsum("ij,jk->ik", inverse, np.einsum("ij,jk->ik", basis, inverse))
         worth, pattern = best_pattern(inverse.sum(0), sizes, room)
         if worth <= 1 + 1e-7:
             break
-        use, change = np.maximum(inverse @ need, 0), inverse @ pattern
+        use, change = np.maximum(times(inverse, need), 0), times(inverse, pattern)
         grows = change > 1e-9
         out = int(np.where(grows, use / np.where(grows, change, 1), np.inf).argmin())
         basis[:, out] = pattern
@@ -108,11 +111,11 @@ def plan_patterns(counts: dict[int, int], room: int = CLASSES, rounds: int = 300
         inverse -= np.outer(change, row)
         inverse[out] = row
     left, plan = need.astype(int), []
-    for column, times in zip(basis.T.astype(int), np.linalg.solve(basis, need)):
-        times = min([int(times + 1e-6), *(left[column > 0] // column[column > 0])])
-        if times > 0:
-            left = left - times * column
-            plan.append(({int(s): int(n) for s, n in zip(sizes, column) if n}, times))
+    for column, uses in zip(basis.T.astype(int), times(inverse, need)):
+        uses = min([int(uses + 1e-6), *(left[column > 0] // column[column > 0])])
+        if uses > 0:
+            left = left - uses * column
+            plan.append(({int(s): int(n) for s, n in zip(sizes, column) if n}, int(uses)))
     return plan + [(dict(p), 1) for p in _one_by_one(sizes, left, room)]
 
 
