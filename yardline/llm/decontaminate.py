@@ -77,7 +77,8 @@ def find_windows(index: DataFrame, windows: DataFrame) -> DataFrame:
                   "candidates")
     rest = left.where("size > 2").join(listed.where("rank > 2").drop("size"), window).withColumn(
         "place", F.col("start") + F.col("offset"))
-    few = index.join(left.select("id").distinct(), "id", "left_semi")
+    # Stored, so that the planner knows how few ids these are before it would deal out the whole index.
+    few = index.join(stored(left.select("id").distinct(), "candidate-ids"), "id", "left_semi")
     whole = rest.join(few, ["id", "place", "term"]).groupBy(*place).count().where("count = size - 2")
     return left.where("size <= 2").union(whole.select(*left.columns)).select("id", "start", "size", "item")
 
