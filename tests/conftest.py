@@ -30,7 +30,6 @@ def spark():
                                    "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

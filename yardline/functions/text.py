@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space of any kind at either end (spaces, tabs, line breaks).
+# White space of any kind at either end: spaces of any width, tabs, line breaks.
 # ``trim`` only removes spaces, so padding with tabs needs a regex.
-_EDGE_SPACE = r"^\s+|\s+$"
+_EDGE_SPACE = r"(?U)^\s+|\s+\z"
 
 
 def strip_ws(col: Column) -> Column:
@@ -15,16 +15,6 @@ def strip_ws(col: Column) -> Column:
     return F.regexp_replace(col, _EDGE_SPACE, "")
 
 
-def blank_to_null(col: Column) -> Column:
-    """Exactly '' becomes NULL; white space only is kept."""
-    return F.nullif(col, F.lit(""))
-
-
-def is_blank_or_space(col: Column) -> Column:
-    """NULL, '' or white space only."""
-    return col.isNull() | (strip_ws(col) == "")
-
-
 def char_length(col: Column) -> Column:
     """Length in Unicode characters (not bytes)."""
     return F.char_length(col)
@@ -32,4 +22,4 @@ def char_length(col: Column) -> Column:
 
 def all_digits(col: Column) -> Column:
     """Non-empty and only ASCII digits."""
-    return col.rlike("^[0-9]+$")
+    return col.rlike(r"^[0-9]+\z")

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from yardline.functions.dates import DEFAULT_AS_OF, ts_lit
 from yardline.functions.domains import SALES_EXCLUDED, kept_order, money_zero
-from yardline.functions.joins import bounded_broadcast
 from yardline.functions.text import strip_ws
 
 # ---------------------------------------------------------------------------
@@ -184,7 +183,7 @@ def standardize_countries(values: DataFrame, places: DataFrame, col: str = "coun
     aliases = places.filter(F.col("place_kind") == "alias").select(
         F.lit("alias").alias("tag"), F.col("place_name").alias("k"), F.col("standard_name").alias("name"),
         F.lower("standard_name").alias("key"))
-    targets = bounded_broadcast(
+    targets = (
         aliases
         .unionByName(countries.select(F.lit("exact").alias("tag"), F.col("key").alias("k"), "name", "key"))
         .unionByName(countries.select(F.lit("in_country").alias("tag"),
@@ -215,9 +214,12 @@ def standardize_buyer_countries(buyers: DataFrame, places: DataFrame) -> DataFra
 
 
 def with_standard_country(df: DataFrame, places: DataFrame, col: str = "country",
-                          out: str = "standard_country") -> DataFrame:
-    """Add ``out`` holding the standardized value of ``col`` (NULL stays NULL)."""
-    mapping = standardize_countries(df.select(col), places, col)
+                          out: str = "standard_country", spellings: DataFrame | None = None) -> DataFrame:
+    """Add ``out`` holding the standardized value of ``col`` (NULL stays NULL).
+
+    ``spellings`` holds all values of ``col``, where those are cheaper to get than from ``df``.
+    """
+    mapping = standardize_countries(df.select(col) if spellings is None else spellings, places, col)
     mapping = mapping.select(F.col("raw_country").alias("_raw"), F.col("standard_country").alias(out))
     return df.join(mapping, df[col] == mapping["_raw"], "left").drop("_raw")
 

@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from yardline.functions.dates import DEFAULT_AS_OF, ts_lit
 from yardline.functions.domains import CAR_STATUS
-from yardline.functions.joins import bounded_broadcast
 from yardline.functions.text import all_digits
 from yardline.operators.keys import assign_dense_ids, first_rows, max_key
 from yardline.operators.validate import domain_checks, length_checks, reasons
@@ -56,8 +55,8 @@ LENGTHS = {"vin": 17, "chassis_code": 50, "make": 100, "model": 100, "color": 50
            "auction_lot_number": 100}
 VIN_LENGTH = {"vin": 17}
 
-_INT_PATTERN = "^-?[0-9]+$"
-_DECIMAL_PATTERN = "^-?[0-9]+([.][0-9]+)?$"
+_INT_PATTERN = r"^-?[0-9]+\z"
+_DECIMAL_PATTERN = r"^-?[0-9]+([.][0-9]+)?\z"
 
 
 def car_name(field: str) -> str:
@@ -160,8 +159,7 @@ def typed_feed(mapped: DataFrame, positions: DataFrame) -> DataFrame:
     maps a row number to its supplier_id, and a number naming no supplier
     gives NULL.
     """
-    sup = bounded_broadcast(positions.select(F.col("position").alias("_sup_row"),
-                                             F.col("supplier_id").alias("_sup_id")))
+    sup = positions.select(F.col("position").alias("_sup_row"), F.col("supplier_id").alias("_sup_id"))
     sup_pos = F.when(all_digits(F.col("supplier_id")), F.expr("try_cast(supplier_id AS bigint)"))
     df = mapped.withColumn("_sup_pos", sup_pos).join(sup, F.col("_sup_pos") == F.col("_sup_row"), "left")
     typed = {c: _typed_int(c) for c in INT_COLUMNS}
@@ -297,7 +295,7 @@ def car_key_map(feed: DataFrame, cars: DataFrame) -> DataFrame:
 def resolve_supplier_positions(feed: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Positional supplier references (row k of the supplier file is supplier_id k) as ids."""
     ref = F.col("supplier_id")
-    sup = bounded_broadcast(suppliers.select(F.col("supplier_id").alias("_sup_id")).distinct())
+    sup = suppliers.select(F.col("supplier_id").alias("_sup_id")).distinct()
     pos = F.when(all_digits(ref), F.expr("try_cast(supplier_id AS bigint)"))
     joined = feed.select(*ROW_KEY, "supplier_id").withColumn("_pos", pos).join(
         sup, F.col("_pos") == F.col("_sup_id"), "left")
@@ -314,9 +312,8 @@ def repair_supplier_refs(feed: DataFrame, suppliers: DataFrame) -> DataFrame:
     ``status`` (blank, resolved, unresolved).
     """
     ref = F.col("supplier_id")
-    ids = bounded_broadcast(suppliers.select(F.col("supplier_id").alias("_by_pos")).distinct())
-    names = bounded_broadcast(suppliers.groupBy(F.col("supplier_name").alias("_name"))
-                              .agg(F.min("supplier_id").alias("_by_name")))
+    ids = suppliers.select(F.col("supplier_id").alias("_by_pos")).distinct()
+    names = suppliers.groupBy(F.col("supplier_name").alias("_name")).agg(F.min("supplier_id").alias("_by_name"))
     pos = F.when(all_digits(ref), F.expr("try_cast(supplier_id AS bigint)"))
     joined = (feed.withColumn("_pos", pos)
               .join(ids, F.col("_pos") == F.col("_by_pos"), "left")

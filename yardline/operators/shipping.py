@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardline.functions.dates import DEFAULT_AS_OF, fractional_days, ts_lit, whole_days
-from yardline.functions.joins import bounded_broadcast
 from yardline.functions.text import strip_ws
 
 IN_TRANSIT_PREFIX = "in transit to "
@@ -75,7 +74,7 @@ def in_transit_shipments(shipments, items, cars, orders, buyers, suppliers) -> D
     moving = shipments.filter(F.col("delivery_status") == "in_transit").select(
         "shipping_id", "order_item_id", "tracking_number", "shipping_company_name", "ship_date",
         "estimated_arrival_date", "current_location", "shipping_cost_jpy")
-    sup = bounded_broadcast(suppliers.select("supplier_id", F.col("location").alias("origin_location")))
+    sup = suppliers.select("supplier_id", F.col("location").alias("origin_location"))
     dest = F.concat(F.coalesce(F.col("city"), F.lit("")), F.lit(", "), F.coalesce(F.col("country"), F.lit("")))
     rows = (moving.join(items.select("order_item_id", "order_id", "car_id"), "order_item_id")
             .join(cars.select("car_id", "make", "model", "supplier_id"), "car_id")
@@ -124,7 +123,7 @@ def gazetteer(places: DataFrame) -> DataFrame:
 
 
 def geocode_in_transit(in_transit: DataFrame, places: DataFrame) -> DataFrame:
-    geo = bounded_broadcast(gazetteer(places))
+    geo = gazetteer(places)
     out = in_transit.select("shipping_id", "origin_location", "destination_location", "current_location")
     for role, col in (("origin", "origin_location"), ("destination", "destination_location"),
                       ("current", "current_location")):

@@ -35,10 +35,12 @@ def rfm_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
 def rfm_segments_by_country(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     segs = rfm_segments(spark, folder)
-    buyers = cu.with_standard_country(t.buyer.select("customer_id", "country"), t.geo_place)
-    return (segs.join(buyers, "customer_id")
-            .groupBy(F.col("standard_country").alias("country"), "rfm_segment")
-            .agg(F.count(F.lit(1)).alias("customers")))
+    typed = (segs.join(t.buyer.select("customer_id", "country"), "customer_id")
+             .groupBy("country", "rfm_segment").agg(F.count(F.lit(1)).alias("n")))
+    # Only the few counts per country as typed meet the standard names.
+    counts = cu.with_standard_country(typed, t.geo_place, spellings=t.buyer.select("country"))
+    return (counts.groupBy(F.col("standard_country").alias("country"), "rfm_segment")
+            .agg(F.sum("n").alias("customers")))
 
 
 def customers_by_country(spark: SparkSession, folder: str) -> DataFrame:

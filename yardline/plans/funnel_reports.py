@@ -32,9 +32,11 @@ def funnel_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def funnel_by_country(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     members = fu.stage_members(t.product_view_history, t.shopping_cart, t.cart_item, t.purchase_order)
-    buyers = cu.with_standard_country(t.buyer.select("customer_id", "country"), t.geo_place)
-    groups = buyers.select("customer_id", F.col("standard_country").alias("country"))
-    return fu.funnel_by_group(members, groups, "country")
+    typed = fu.funnel_by_group(members, t.buyer.select("customer_id", "country"), "country")
+    # Only the few counts per country as typed meet the standard names.
+    counts = cu.with_standard_country(typed, t.geo_place, spellings=t.buyer.select("country"))
+    return counts.groupBy(F.col("standard_country").alias("country")).agg(
+        *[F.sum(c).alias(c) for c in ("viewers", "cart_adders", "purchasers")])
 
 
 def top_abandoned_cars(spark: SparkSession, folder: str) -> DataFrame:

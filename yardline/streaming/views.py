@@ -46,19 +46,21 @@ ORDER_SCHEMA = T.StructType([
     T.StructField("managed_by_employee_id", T.LongType())])
 
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, glob: str | None = None,
-                files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
     """Parquet files arriving under ``path`` as a stream with a declared schema."""
     pin_utc(spark)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)
 
 
 def unique_views(views: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Views with re-deliveries (same product_view_id) dropped."""
-    return views.withWatermark("view_timestamp", lateness).dropDuplicatesWithinWatermark(["product_view_id"])
+    """Views with re-deliveries (same product_view_id) dropped.
+
+    Views without a time can't expire, so the ids of those are kept for good.
+    """
+    timed = views.where("view_timestamp IS NOT NULL").withWatermark("view_timestamp", lateness)
+    untimed = views.where("view_timestamp IS NULL").dropDuplicates(["product_view_id"])
+    return timed.dropDuplicatesWithinWatermark(["product_view_id"]).unionByName(untimed)
 
 
 def start_view_ingest(views: DataFrame, table_path: str, checkpoint: str,
