@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from yardline.llm import chat, decontaminate, languages, neighbours, packing, repeats, secrets, simhash, tokens, warc
+from yardline.llm import chat, decontaminate, jobs, languages, neighbours, packing, repeats, secrets, simhash, tokens, warc
 from yardline.llm.components import connected_components
 from yardline.llm.template import Template
 
@@ -47,6 +47,18 @@ def test_one_automaton_finds_what_each_pattern_finds():
         assert [(s["kind"], s["start"], s["end"]) for s in scan.spans(text)] == expected_spans(text), text
 
 
+def test_secret_digests_of_stored_documents(spark, sf_mid):
+    docs = spark.read.parquet(os.path.join(sf_mid, "documents.parquet")).select("doc_id", "text").collect()
+    rows = {r.doc_id: r for r in jobs.secrets_in_documents(spark, sf_mid).collect()}
+    for doc, text in docs:
+        spans, row = expected_spans(text or ""), rows[doc]
+        assert [row.n_assign, row.n_access, row.n_hex] == [
+            sum(kind == k for k, _, _ in spans) for kind in ("assign", "access", "hex")]
+        told = ",".join(f"{k}:{a}:{b}" for k, a, b in spans)
+        assert row.base_sha256 == hashlib.sha256(told.encode()).hexdigest()
+    assert sum(r.n_assign + r.n_access + r.n_hex for r in rows.values()) > 0
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     docs = texts(spark, [(*r, "kept") for r in [*ODD, (6, "é token = abcdefghijkl1 end")]], TEXT + ", secrets string")
     clean = secrets.redact_secrets(docs)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -32,12 +32,15 @@ BASE_KINDS = ("assign", "access", "hex")
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: how many of each basic kind, and where all of them are."""
     found = find_secrets(read_table(spark, folder, "documents"))
-    base = F.filter("secrets", lambda s: s["kind"].isin(*BASE_KINDS))
-    listed = lambda spans: F.array_join(
-        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for kind in BASE_KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(of(*BASE_KINDS)), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"))
 
 
