@@ -10,11 +10,11 @@ import pytest
 
 from tests.conftest import duck
 from tests.frames import assert_same_rows
-from yardline.plans import (customer_reports, funnel_reports, ingest_jobs, inventory_reports, maintenance_jobs,
-                            sales_reports, shipping_reports, stream_jobs)
+from yardline.plans import (browsing_reports, customer_reports, funnel_reports, ingest_jobs, inventory_reports,
+                            maintenance_jobs, sales_reports, shipping_reports, stream_jobs)
 
 MODULES = (customer_reports, sales_reports, funnel_reports, inventory_reports, shipping_reports, ingest_jobs,
-           maintenance_jobs, stream_jobs)
+           maintenance_jobs, stream_jobs, browsing_reports)
 
 
 def _pairs():

@@ -7,11 +7,12 @@ are single values, not table-sized data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from yardline.functions.dates import DEFAULT_AS_OF, ts_lit, whole_days
+from yardline.functions.domains import FUNNEL_EXCLUDED, kept_order, money_zero
 
 ENGAGEMENT_COLUMNS = ("car_id", "make", "model", "year", "view_count", "add_to_cart_count",
                       "add_to_wishlist_count", "current_listing_price_jpy", "date_added_to_inventory")
@@ -107,3 +108,35 @@ def hidden_gems(engagement: DataFrame, q: float = 0.75) -> DataFrame:
 def table_preview(df: DataFrame, key: str, n: int = 100) -> DataFrame:
     """The n rows with the smallest key, so the preview is repeatable."""
     return df.orderBy(F.col(key).asc()).limit(n)
+
+
+def stock_history_by_day(cars: DataFrame, items: DataFrame, orders: DataFrame, as_of: str = DEFAULT_AS_OF,
+                         excluded=FUNNEL_EXCLUDED) -> DataFrame:
+    """Cars of each make in stock at the end of each day before ``as_of``, and their listing value.
+
+    A car leaves with its first valid order at or after its arrival.  Cars
+    without an arrival date, or marked sold without such an order, are left
+    out.  Movements are summed per make and day before days are filled in.
+    """
+    arrived = cars.where("date_added_to_inventory IS NOT NULL").select(
+        "car_id", "make", "status", "date_added_to_inventory", F.col("current_listing_price_jpy").alias("price"))
+    valid = orders.filter(kept_order(F.col("order_status"), excluded)).select("order_id", "order_date")
+    sold = (items.select("order_id", "car_id").join(valid, "order_id")
+            .join(arrived.select("car_id", "date_added_to_inventory"), "car_id")
+            .where("order_date >= date_added_to_inventory").groupBy("car_id").agg(F.min("order_date").alias("sold_at")))
+    stock = arrived.join(sold, "car_id", "left").where("sold_at IS NOT NULL OR status != 'sold'")
+    moves = (stock.select("make", F.to_date("date_added_to_inventory").alias("day"), F.lit(1).alias("added"),
+                          F.lit(0).alias("sold"), "price")
+             .unionByName(stock.where("sold_at IS NOT NULL").select(
+                 "make", F.to_date("sold_at").alias("day"), F.lit(0).alias("added"), F.lit(1).alias("sold"),
+                 (-F.col("price")).alias("price")))
+             .groupBy("make", "day").agg(*[F.sum(c).alias(c) for c in ("added", "sold", "price")]))
+    last_day = F.date_sub(F.to_date(ts_lit(as_of)), 1)
+    days = (moves.groupBy("make").agg(F.min("day").alias("first_day")).where(F.col("first_day") <= last_day)
+            .select("make", F.explode(F.sequence("first_day", last_day)).alias("day")))
+    so_far = Window.partitionBy("make").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    added, gone = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("added", "sold"))
+    return days.join(moves, ["make", "day"], "left").select(
+        "make", "day", added.alias("cars_added"), gone.alias("cars_sold"),
+        F.sum(added - gone).over(so_far).alias("cars_in_stock"),
+        F.coalesce(F.sum("price").over(so_far), money_zero()).cast("decimal(25,2)").alias("stock_value_jpy"))

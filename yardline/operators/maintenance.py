@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from yardline.functions.dates import DEFAULT_AS_OF, ts_lit
 from yardline.functions.domains import SALES_EXCLUDED, kept_order
+from yardline.functions.text import strip_ws
 
 CASCADE, RESTRICT, SET_NULL = "cascade", "restrict", "set_null"
 
@@ -198,3 +199,31 @@ def merge_columns(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     out = [F.coalesce(F.col(f"_new_{c}").cast(types[c]), F.col(c)).alias(c) if c in cols else F.col(c)
            for c in table.columns]
     return joined.select(*out)
+
+
+# ---------------------------------------------------------------------------
+# Merging accounts
+# ---------------------------------------------------------------------------
+
+
+def duplicate_buyers(buyers: DataFrame) -> DataFrame:
+    """``customer_id, survivor_id`` of buyers who share an e-mail address with an older account.
+
+    Case and white space around an address don't matter; blank ones match nothing.
+    """
+    keyed = buyers.select("customer_id", F.lower(strip_ws(F.col("email"))).alias("address")).where("address != ''")
+    oldest = keyed.groupBy("address").agg(F.min("customer_id").alias("survivor_id"), F.count(F.lit(1)).alias("n"))
+    return keyed.join(oldest.where("n > 1"), "address").where("customer_id != survivor_id").select(
+        "customer_id", "survivor_id")
+
+
+def moved_to_survivor(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """``rows`` with ``customer_id`` replaced by the account that stays; all else as it was."""
+    return rows.join(merged, "customer_id", "left").withColumn(
+        "customer_id", F.coalesce("survivor_id", "customer_id")).select(*rows.columns)
+
+
+def rows_per_merged_buyer(rows: DataFrame, merged: DataFrame, out: str, distinct: str | None = None) -> DataFrame:
+    """How many ``rows`` (or values of ``distinct``) name each merged buyer, as ``customer_id, out``."""
+    count = F.count_distinct(distinct) if distinct else F.count(F.lit(1))
+    return rows.join(merged, "customer_id", "left_semi").groupBy("customer_id").agg(count.alias(out))

@@ -140,3 +140,53 @@ def supplier_performance(cars: DataFrame, items: DataFrame, orders: DataFrame, s
         F.coalesce(F.col("cars_sold"), F.lit(0)).cast("bigint").alias("cars_sold"),
         F.coalesce(F.col("item_revenue_jpy"), money_zero()).cast("decimal(25,2)").alias("item_revenue_jpy"),
         F.col("mean_days_to_order").cast("double").alias("mean_days_to_order"))
+
+
+def employee_sales(orders: DataFrame, excluded=SALES_EXCLUDED) -> DataFrame:
+    """Per managing employee (NULL: unassigned): all orders, cancelled ones, and customers and revenue of the rest."""
+    kept = kept_order(F.col("order_status"), excluded)
+    return orders.groupBy(F.col("managed_by_employee_id").alias("employee_id")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(~kept).alias("cancelled_orders"),
+        F.count_distinct(F.when(kept, F.col("customer_id"))).alias("customers"),
+        F.coalesce(F.sum(F.when(kept, F.col("total_amount_jpy"))), money_zero()).cast("decimal(25,2)")
+        .alias("revenue_jpy"))
+
+
+def counted_payments(payments: DataFrame) -> DataFrame:
+    """Payments with each gateway reference of an order once, its lowest id; ``repeats`` counts the others.
+
+    Payments without a reference are never repeats and need no grouping.
+    """
+    fields = ["transaction_id", "amount_jpy", "transaction_status"]
+    booked = (payments.where("payment_gateway_ref_id IS NOT NULL").groupBy("order_id", "payment_gateway_ref_id")
+              .agg(F.min(F.struct(*fields)).alias("first"), (F.count(F.lit(1)) - 1).alias("repeats")))
+    single = payments.where("payment_gateway_ref_id IS NULL")
+    return booked.select("order_id", "first.*", "repeats").unionByName(
+        single.select("order_id", *fields, F.lit(0).cast("bigint").alias("repeats")))
+
+
+def payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per order: money paid and refunded, what is still due, and whether the stored payment status fits."""
+    status = F.col("transaction_status")
+
+    def total(of: str) -> Column:
+        return F.sum(F.when(status == of, F.col("amount_jpy"))).alias(of)
+
+    def any_is(of: str) -> Column:
+        return F.coalesce(F.col(f"has_{of}"), F.lit(False))
+
+    per_order = counted_payments(payments).groupBy("order_id").agg(
+        total("completed"), total("refunded"), F.sum("repeats").alias("repeats"),
+        *[F.bool_or(status == s).alias(f"has_{s}") for s in ("completed", "refunded", "pending", "failed")])
+    paid = F.coalesce("completed", money_zero()).cast("decimal(25,2)")
+    derived = (F.when(any_is("completed") & (F.col("balance_jpy") <= 0), "paid")
+               .when(any_is("completed"), "partially_paid").when(any_is("refunded"), "refunded")
+               .when(any_is("pending"), "pending").when(any_is("failed"), "failed").otherwise("pending"))
+    return (orders.select("order_id", "total_amount_jpy", "payment_status").join(per_order, "order_id", "left")
+            .withColumn("balance_jpy", (F.col("total_amount_jpy") - paid).cast("decimal(26,2)"))
+            .withColumn("derived_status", derived)
+            .select("order_id", "total_amount_jpy", paid.alias("paid_jpy"),
+                    F.coalesce("refunded", money_zero()).cast("decimal(25,2)").alias("refunded_jpy"), "balance_jpy",
+                    F.coalesce("repeats", F.lit(0)).cast("bigint").alias("double_booked"), "payment_status",
+                    "derived_status", F.coalesce(F.col("derived_status") == F.col("payment_status"), F.lit(False))
+                    .alias("agrees")))

@@ -36,6 +36,11 @@ def hidden_gems(spark: SparkSession, folder: str) -> DataFrame:
     return inv.hidden_gems(inventory_engagement(spark, folder))
 
 
+def stock_history_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return inv.stock_history_by_day(t.car, t.order_item, t.purchase_order)
+
+
 PREVIEW_COLUMNS = ("car_id", "vin", "make", "model", "year", "status", "current_listing_price_jpy",
                    "date_added_to_inventory")
 
@@ -103,3 +108,20 @@ TABLE_PREVIEW_SQL = """
 SELECT car_id, vin, make, model, year, status, current_listing_price_jpy, date_added_to_inventory
 FROM car ORDER BY car_id LIMIT 100
 """
+
+STOCK_HISTORY_BY_DAY_SQL = """
+WITH s AS (
+  SELECT c.car_id, c.make, c.current_listing_price_jpy AS price, c.status,
+         CAST(c.date_added_to_inventory AT TIME ZONE 'UTC' AS DATE) AS came,
+         (SELECT CAST(min(o.order_date) AT TIME ZONE 'UTC' AS DATE) FROM order_item i JOIN purchase_order o USING (order_id)
+          WHERE i.car_id = c.car_id AND o.order_date >= c.date_added_to_inventory
+            AND o.order_status NOT IN ('cancelled', 'pending_confirmation')) AS went
+  FROM car c WHERE c.date_added_to_inventory IS NOT NULL),
+k AS (SELECT * FROM s WHERE went IS NOT NULL OR status <> 'sold'),
+d AS (SELECT make, CAST(unnest(generate_series(min(came), DATE '2024-12-31', INTERVAL 1 DAY)) AS DATE) AS day
+      FROM k GROUP BY make)
+SELECT d.make, d.day, count(*) FILTER (WHERE came = day) AS cars_added, count(*) FILTER (WHERE went = day) AS cars_sold,
+       count(*) FILTER (WHERE went IS NULL OR went > day) AS cars_in_stock,
+       CAST(coalesce(sum(price) FILTER (WHERE went IS NULL OR went > day), 0) AS DECIMAL(25,2)) AS stock_value_jpy
+FROM d JOIN k ON k.make = d.make AND k.came <= d.day GROUP BY d.make, d.day
+"""

@@ -116,6 +116,35 @@ def refresh_car_counters(spark: SparkSession, folder: str) -> DataFrame:
     return counters
 
 
+# Table -> its column in the report of merged buyers.
+BUYER_CHILDREN = {"purchase_order": "orders", "shopping_cart": "carts", "wishlist": "wishlists", "review": "reviews",
+                  "search_history": "searches", "product_view_history": "views"}
+
+
+def merge_buyers(tables: dict[str, DataFrame], store: TableStore) -> str:
+    """Publish all tables with duplicate accounts merged, and ``merged_buyers`` with what moved."""
+    run = store.begin()
+    merged = run.write("merged_accounts", mt.duplicate_buyers(tables["buyer"]))
+    report = merged
+    for name, out in BUYER_CHILDREN.items():
+        moved = mt.rows_per_merged_buyer(tables[name], merged, out,
+                                         "product_view_id" if name == "product_view_history" else None)
+        report = report.join(moved, "customer_id", "left")
+    run.write_all({
+        "buyer": tables["buyer"].join(merged, "customer_id", "left_anti").select(*tables["buyer"].columns),
+        **{name: mt.moved_to_survivor(tables[name], merged) for name in BUYER_CHILDREN},
+        "merged_buyers": report.fillna(0, list(BUYER_CHILDREN.values()))})
+    return run.publish({"job": "merge_buyers"})
+
+
+def merge_duplicate_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge buyers who registered again, and move everything they did to the account that stays."""
+    t = Tables(spark, folder)
+    store = fresh_store(spark, "merge_buyers")
+    version = merge_buyers({name: getattr(t, name) for name in ("buyer", *BUYER_CHILDREN)}, store)
+    return store.read("merged_buyers", version=version)
+
+
 ORPHAN_REFERENCE_REPORT_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{r.child}.{r.column}' AS child, '{r.parent}.{r.parent_key}' AS parent,
        count(*) AS orphan_rows, count(DISTINCT {r.column}) AS orphan_keys
@@ -188,3 +217,19 @@ SELECT c.car_id,
        c.add_to_wishlist_count
 FROM car c
 """
+
+MERGE_DUPLICATE_BUYERS_SQL = r"""
+WITH e AS (SELECT customer_id, lower(regexp_replace(email, '^[\s\x0B\x85\p{Z}]+|[\s\x0B\x85\p{Z}]+$', '', 'g')) AS a
+           FROM buyer),
+m AS (SELECT e.customer_id, s.survivor_id
+      FROM e JOIN (SELECT a, min(customer_id) AS survivor_id FROM e WHERE a <> '' GROUP BY a) s USING (a)
+      WHERE e.customer_id <> s.survivor_id)
+SELECT m.customer_id, m.survivor_id,
+       (SELECT count(*) FROM purchase_order x WHERE x.customer_id = m.customer_id) AS orders,
+       (SELECT count(*) FROM shopping_cart x WHERE x.customer_id = m.customer_id) AS carts,
+       (SELECT count(*) FROM wishlist x WHERE x.customer_id = m.customer_id) AS wishlists,
+       (SELECT count(*) FROM review x WHERE x.customer_id = m.customer_id) AS reviews,
+       (SELECT count(*) FROM search_history x WHERE x.customer_id = m.customer_id) AS searches,
+       (SELECT count(DISTINCT product_view_id) FROM product_view_history x WHERE x.customer_id = m.customer_id) AS views
+FROM m
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yardline.operators import customers as cu
 from yardline.operators import sales as sa
 from yardline.plans.customer_reports import RFM_SEGMENTS_SQL
+from yardline.plans.ingest_jobs import fresh_store
 from yardline.sources.tables import Tables
 
 
@@ -70,6 +71,21 @@ GROUP BY 1
 """
 
 
+def employee_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return sa.employee_sales(Tables(spark, folder).purchase_order)
+
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare payments with orders; payments of unknown orders are set aside in a table of their own."""
+    t = Tables(spark, folder)
+    run = fresh_store(spark, "payment_reconciliation").begin()
+    run.write("payments_without_order", t.payment_transaction.join(t.purchase_order, "order_id", "left_anti"))
+    report = run.write("payment_reconciliation", sa.payment_reconciliation(t.purchase_order, t.payment_transaction))
+    run.publish({"job": "payment_reconciliation"})
+    return report
+
+
+
 SALES_BY_MONTH_SQL = _sales_by_period_sql(
     "CAST(date_trunc('month', o.order_date AT TIME ZONE 'UTC') AS DATE)")
 SALES_BY_WEEK_SQL = _sales_by_period_sql(
@@ -138,3 +154,37 @@ SELECT s.supplier_id, s.supplier_name, CAST(coalesce(p.cars_listed, 0) AS BIGINT
        CAST(p.mean_days_to_order AS DOUBLE) AS mean_days_to_order
 FROM auction_supplier s LEFT JOIN per_supplier p ON p.supplier_id = s.supplier_id
 """
+
+EMPLOYEE_SALES_SQL = """
+SELECT managed_by_employee_id AS employee_id, count(*) AS orders,
+       count(*) FILTER (WHERE order_status = 'cancelled') AS cancelled_orders,
+       count(DISTINCT customer_id) FILTER (WHERE order_status <> 'cancelled') AS customers,
+       CAST(coalesce(sum(total_amount_jpy) FILTER (WHERE order_status <> 'cancelled'), 0) AS DECIMAL(25,2)) AS revenue_jpy
+FROM purchase_order GROUP BY managed_by_employee_id
+"""
+
+PAYMENT_RECONCILIATION_SQL = """
+WITH r AS (
+  SELECT *, payment_gateway_ref_id IS NOT NULL AND row_number() OVER (
+           PARTITION BY order_id, payment_gateway_ref_id
+           ORDER BY transaction_id, amount_jpy, transaction_status) > 1 AS again
+  FROM payment_transaction),
+p AS (
+  SELECT order_id, count(*) FILTER (WHERE again) AS double_booked,
+         coalesce(sum(amount_jpy) FILTER (WHERE transaction_status = 'completed' AND NOT again), 0) AS paid,
+         coalesce(sum(amount_jpy) FILTER (WHERE transaction_status = 'refunded' AND NOT again), 0) AS refunded,
+         list(transaction_status) FILTER (WHERE NOT again) AS states
+  FROM r GROUP BY order_id),
+d AS (
+  SELECT o.order_id, o.total_amount_jpy, CAST(coalesce(paid, 0) AS DECIMAL(25,2)) AS paid_jpy,
+         CAST(coalesce(refunded, 0) AS DECIMAL(25,2)) AS refunded_jpy,
+         CAST(o.total_amount_jpy - coalesce(paid, 0) AS DECIMAL(26,2)) AS balance_jpy,
+         coalesce(double_booked, 0) AS double_booked, o.payment_status,
+         CASE WHEN list_contains(states, 'completed') AND o.total_amount_jpy <= paid THEN 'paid'
+              WHEN list_contains(states, 'completed') THEN 'partially_paid'
+              WHEN list_contains(states, 'refunded') THEN 'refunded'
+              WHEN list_contains(states, 'pending') THEN 'pending'
+              WHEN list_contains(states, 'failed') THEN 'failed' ELSE 'pending' END AS derived_status
+  FROM purchase_order o LEFT JOIN p USING (order_id))
+SELECT *, coalesce(derived_status = payment_status, false) AS agrees FROM d
+"""

@@ -13,7 +13,7 @@ from yardline.session import pin_utc
 SHOP_TABLES = (
     "buyer", "car", "purchase_order", "order_item", "shipping_logistics",
     "shopping_cart", "cart_item", "review", "product_view_history", "car_feed",
-    "auction_supplier", "geo_place",
+    "auction_supplier", "geo_place", "payment_transaction", "wishlist", "wishlist_item", "search_history",
 )
 
 
