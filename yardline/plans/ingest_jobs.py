@@ -21,7 +21,7 @@ from yardline.operators import validate as va
 from yardline.operators.keys import assign_dense_ids, max_key
 from yardline.session import pin_utc, shared_dir
 from yardline.sources.csv_files import read_csv, write_csv
-from yardline.sources.store import TableStore
+from yardline.sources.store import ADDED, TableStore
 from yardline.sources.tables import Tables, table_path
 
 
@@ -270,7 +270,7 @@ def append_review_batch(spark: SparkSession, folder: str) -> DataFrame:
     inserted = classified.filter(F.col("outcome") == "inserted").select(*REVIEW_COLUMNS, "source_review_id")
     o = F.col("outcome")
     run.write_all({
-        "review": stored.select(*REVIEW_COLUMNS).unionByName(inserted.drop("source_review_id")),
+        "review" + ADDED: inserted.drop("source_review_id"),
         "quarantine": classified.filter(F.col("outcome") == "rejected"),
         "report": classified.agg(
             F.count(F.lit(1)).alias("attempted"), F.count_if(o == "inserted").alias("inserted"),

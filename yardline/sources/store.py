@@ -5,7 +5,8 @@ holds one Parquet dataset per table.  A version becomes visible only when its
 ``_PUBLISHED`` marker is written, after every table of the run is complete,
 so a run that stops midway publishes nothing and readers keep seeing the
 previous version.  A rerun starts a new version; nothing is overwritten or
-deleted.  File operations go through the Hadoop FileSystem of the session,
+deleted.  Rows added to a table are stored alone, in a folder that ends in
+``.added``; readers take them together with the versions before.  File operations go through the Hadoop FileSystem of the session,
 so the store works on any cluster file system.  One writer per store is
 assumed.
 """
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 WRITE_THREADS = 8
 
 MARKER = "_PUBLISHED"
+ADDED = ".added"
 
 
 class TableStore:
@@ -63,11 +65,23 @@ class TableStore:
 
     # -- reading -----------------------------------------------------------
     def read(self, name: str, default: DataFrame | None = None, version: str | None = None) -> DataFrame:
-        """The table from ``version`` (default: latest published holding it), else ``default``."""
-        candidates = [version] if version else list(reversed(self.published_versions()))
-        for v in candidates:
-            if v and self.has_table(v, name):
-                return self.spark.read.parquet(f"{self.root}/{v}/{name}")
+        """The table as of ``version`` (default: the latest published holding it), else ``default``.
+
+        Rows added in later versions come on top of the last whole copy, or of ``default`` if there is none.
+        """
+        versions = list(reversed(self.published_versions()))
+        if version:
+            held = self.has_table(version, name) or self.has_table(version, name + ADDED)
+            versions = [version, *[v for v in versions if v < version]] if held else []
+        added = []
+        for v in versions:
+            if self.has_table(v, name):
+                return self.spark.read.parquet(f"{self.root}/{v}/{name}", *added)
+            if self.has_table(v, name + ADDED):
+                added.append(f"{self.root}/{v}/{name}{ADDED}")
+        if added:
+            rows = self.spark.read.parquet(*added)
+            return rows if default is None else default.unionByName(rows)
         if default is None:
             raise KeyError(f"no published table {name!r} in {self.root}")
         return default
@@ -107,6 +121,10 @@ class Run:
             reader = reader.option(key, value)
         return reader.schema(df.schema).load(target)
 
+    def add(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to a table without copying what it holds; returns them read back."""
+        return self.write(name + ADDED, rows)
+
     def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Write independent tables concurrently; returns each read back.
 
