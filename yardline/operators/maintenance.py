@@ -60,13 +60,15 @@ def orphan_reference_report(tables: dict[str, DataFrame], references=REFERENCES)
     parts = []
     for ref in references:
         child = tables[ref.child].select(F.col(ref.column).alias("_v")).filter(F.col("_v").isNotNull())
+        # One row per value, so that a value with many rows is no burden to the join.
+        child = child.groupBy("_v").agg(F.count(F.lit(1)).alias("n"))
         parent = tables[ref.parent].select(F.col(ref.parent_key).alias("_v"))
         orphans = child.join(parent, "_v", "left_anti")
         parts.append(orphans.agg(
             F.lit(f"{ref.child}.{ref.column}").alias("child"),
             F.lit(f"{ref.parent}.{ref.parent_key}").alias("parent"),
-            F.count(F.lit(1)).alias("orphan_rows"),
-            F.count_distinct("_v").alias("orphan_keys")))
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
+            F.count(F.lit(1)).alias("orphan_keys")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -91,14 +93,18 @@ def propagate_deletes(tables: dict[str, DataFrame], table: str, keys: DataFrame,
     current = dict(tables)
     changed: list[str] = []
     blocked: dict[str, DataFrame] = {}
-    pending = [(table, keys.select(F.col(keys.columns[0]).alias("_k")).distinct())]
+    pending = [(table, PRIMARY_KEYS[table], keys.select(F.col(keys.columns[0]).alias("_k")).distinct())]
     while pending:
-        name, deleted = pending.pop(0)
-        pk = PRIMARY_KEYS[name]
-        current[name] = current[name].join(deleted, current[name][pk] == deleted["_k"], "left_anti")
+        name, column, values = pending.pop(0)
+        rows, pk = current[name], PRIMARY_KEYS[name]
+        current[name] = rows.join(values, rows[column] == values["_k"], "left_anti")
         if name not in changed:
             changed.append(name)
-        for ref in (r for r in references if r.parent == name):
+        children = [r for r in references if r.parent == name]
+        deleted = values
+        if children and column != pk:
+            deleted = rows.join(values, rows[column] == values["_k"], "left_semi").select(F.col(pk).alias("_k")).distinct()
+        for ref in children:
             child = current[ref.child]
             hit = child[ref.column] == deleted["_k"]
             if ref.on_delete == RESTRICT:
@@ -113,8 +119,7 @@ def propagate_deletes(tables: dict[str, DataFrame], table: str, keys: DataFrame,
                 if ref.child not in changed:
                     changed.append(ref.child)
             else:
-                removed = child.join(deleted, hit, "left_semi")
-                pending.append((ref.child, removed.select(F.col(PRIMARY_KEYS[ref.child]).alias("_k")).distinct()))
+                pending.append((ref.child, ref.column, deleted))
     return DeleteResult(current, changed, blocked)
 
 
@@ -191,12 +196,14 @@ def car_counters(cars: DataFrame, views: DataFrame, cart_items: DataFrame) -> Da
 
 
 def merge_columns(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """Overwrite the columns of ``updates`` in ``table`` by ``key``, keeping column order and types."""
+    """Overwrite the columns of ``updates`` in ``table`` by ``key``, keeping column order.
+
+    A wider type of the new values widens the column.
+    """
     cols = [c for c in updates.columns if c != key]
     renamed = updates.select(key, *[F.col(c).alias(f"_new_{c}") for c in cols])
     joined = table.join(renamed, key, "left")
-    types = dict(table.dtypes)
-    out = [F.coalesce(F.col(f"_new_{c}").cast(types[c]), F.col(c)).alias(c) if c in cols else F.col(c)
+    out = [F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in cols else F.col(c)
            for c in table.columns]
     return joined.select(*out)
 

@@ -62,18 +62,20 @@ def first_wins(checked: DataFrame, key_cols: list[str], id_col: str, winner_col:
     per key is accepted and the others are duplicates naming the winner.
     A key with a NULL part never clashes.
     """
-    clean = checked.filter(F.size(reasons_col) == 0)
     has_null = F.lit(False)
     for c in key_cols:
         has_null = has_null | F.col(c).isNull()
-    winners = (clean.filter(~has_null).groupBy(*key_cols).agg(F.min(id_col).alias("_winner")))
-    out = checked.join(winners, key_cols, "left")
+    # Rows that can't clash differ in ``_apart``, so they don't meet in one task.
+    checked = checked.withColumn("_apart", F.when(has_null, F.xxhash64(id_col)).otherwise(F.lit(0)))
+    clean = checked.filter(~has_null & (F.size(reasons_col) == 0))
+    winners = clean.groupBy(*key_cols, "_apart").agg(F.min(id_col).alias("_winner"))
+    out = checked.join(winners, [*key_cols, "_apart"], "left")
     verdict = (F.when(F.size(reasons_col) > 0, F.lit(REJECTED))
                .when(F.col("_winner").isNull() | (F.col("_winner") == F.col(id_col)), F.lit(ACCEPTED))
                .otherwise(F.lit(DUPLICATE)))
     return (out.withColumn("verdict", verdict)
             .withColumn(winner_col, F.when(F.col("verdict") == DUPLICATE, F.col("_winner")))
-            .drop("_winner"))
+            .drop("_winner", "_apart"))
 
 
 def validate_reviews(reviews: DataFrame, buyers: DataFrame, cars: DataFrame) -> DataFrame:

@@ -92,28 +92,29 @@ def jitter_inventory_dates(spark: SparkSession, folder: str) -> DataFrame:
     cars = Tables(spark, folder).car
     moved = mt.jitter_dates(cars, "car_id", "date_added_to_inventory", SEED)
     run = fresh_store(spark, "jitter_inventory_dates").begin()
-    out = run.write("car", moved)
+    run.write("car", moved)
     run.publish({"job": "jitter_inventory_dates", "seed": SEED})
-    old = cars.select("car_id", F.col("date_added_to_inventory").alias("old_date_added"))
-    return old.join(out.select("car_id", "date_added_to_inventory"), "car_id")
+    # The shift depends on the row alone, so old and new dates need no join.
+    dates = cars.select("car_id", F.col("date_added_to_inventory").alias("old_date_added"), "date_added_to_inventory")
+    return mt.jitter_dates(dates, "car_id", "date_added_to_inventory", SEED)
 
 
 def refresh_buyer_totals(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     totals = mt.buyer_totals(t.buyer, t.purchase_order)
     run = fresh_store(spark, "refresh_buyer_totals").begin()
-    run.write("buyer", mt.merge_columns(t.buyer, totals, "customer_id"))
+    buyers = run.write("buyer", mt.merge_columns(t.buyer, totals, "customer_id"))
     run.publish({"job": "refresh_buyer_totals"})
-    return totals
+    return buyers.select(*totals.columns)
 
 
 def refresh_car_counters(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     counters = mt.car_counters(t.car, t.product_view_history, t.cart_item)
     run = fresh_store(spark, "refresh_car_counters").begin()
-    run.write("car", mt.merge_columns(t.car, counters, "car_id"))
+    cars = run.write("car", mt.merge_columns(t.car, counters, "car_id"))
     run.publish({"job": "refresh_car_counters"})
-    return counters
+    return cars.select(*counters.columns)
 
 
 # Table -> its column in the report of merged buyers.
