@@ -29,8 +29,3 @@ def whole_days(later: Column, earlier: Column) -> Column:
 def fractional_days(later: Column, earlier: Column) -> Column:
     """(later - earlier) in days, fractional."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(float(MICROS_PER_DAY))
-
-
-def calendar_days(later_date: Column, earlier_date: Column) -> Column:
-    """Difference of two dates in calendar days."""
-    return F.datediff(later_date, earlier_date)

@@ -30,9 +30,5 @@ def kept_order(status: Column, excluded=SALES_EXCLUDED) -> Column:
     return ~status.isin(*excluded)
 
 
-def in_domain(col: Column, domain) -> Column:
-    return col.isin(*domain)
-
-
 def money_zero() -> Column:
     return F.lit(0).cast("decimal(25,2)")
