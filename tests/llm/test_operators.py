@@ -127,6 +127,13 @@ def test_contamination_equals_a_search_of_every_place(spark):
         assert (row.n_words, row.n_hit, set(row.items)) == (len(words), len(hit), which), (doc, text)
 
 
+def test_contamination_of_repeated_rows(spark):
+    passage = "one two three four five six seven eight nine ten"
+    docs = [(1, f"see {passage} end")] * 2 + [(2, "nothing here"), (2, f"{passage} again")]
+    found = decontaminate.find_contamination(texts(spark, docs), texts(spark, [(7, passage)], "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(1, 12, 10, [7]), (2, 13, 10, [7])]
+
+
 def test_terms_near_each_other(spark):
     docs = texts(spark, [(1, "cat a b dog"), (2, "dog cat"), (3, "cat a b c dog")])
     pairs = spark.createDataFrame([("cat", "dog")], "left string, right string")

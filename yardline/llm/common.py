@@ -7,10 +7,13 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from yardline.session import shared_dir
 
+ROW = "_row"  # tells rows apart where ids are missing or repeated
+
 
 def new_folder(df: DataFrame, name: str) -> str:
     """A fresh path below the folder that the whole cluster shares."""
@@ -28,6 +31,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df``, stored, with a column ``ROW`` that differs for every row and is never null."""
+    return stored(df.withColumn(ROW, F.monotonically_increasing_id()), name)
+
+
 def map_batches(df: DataFrame, schema: T.StructType,
                 work: Callable[[], Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]]) -> DataFrame:
     """Run ``work()`` once per task and its result on each Arrow batch of that task."""

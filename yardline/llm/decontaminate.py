@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yardline.llm.common import stored
+from yardline.llm.common import ROW, numbered, stored
 
 WINDOW = 10
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # ASCII other than letters and digits
@@ -42,7 +42,10 @@ def term_positions(texts: DataFrame, id_col: str, text_col: str, end: bool = Fal
 
 
 def build_index(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The stored postings ``term, id, place`` of the given ``terms``, and of the end of each document."""
+    """The stored postings ``term, id, place`` of the given ``terms``, and of the end of each document.
+
+    No two rows of ``docs`` may have the same id.
+    """
     wanted = stored(terms.select("term").union(docs.sparkSession.sql(f"select '{END}'")).distinct(), "terms")
     return stored(term_positions(docs, id_col, text_col, end=True).join(wanted, "term"), "postings")
 
@@ -97,24 +100,41 @@ def find_near(index: DataFrame, pairs: DataFrame, within: int) -> DataFrame:
         "left", F.col("term").alias("right"), "id", F.col("from").alias("place")).distinct()
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       item_col: str = "item_id", item_text_col: str = "text", width: int = WINDOW) -> DataFrame:
-    """``id_col, n_words, n_hit, items`` for each document.
+def search_rows(docs: DataFrame, benchmark: DataFrame, row_col: str = ROW, text_col: str = "text",
+                item_col: str = "item_id", item_text_col: str = "text", width: int = WINDOW) -> DataFrame:
+    """``row_col, n_words, n_hit, items`` for each row of ``docs``, told by a ``row_col`` that is unique and not null.
 
     ``n_hit`` counts words inside any occurrence of ``width`` consecutive words
     of a benchmark item, and ``items`` lists the items they come from.  Null
-    texts have no words.  A document is told by its id: rows that repeat one are
-    read as one document, and rows without an id are one that has no hits.
-    Items without an id are not looked for.
+    texts have no words.  Items without an id are not looked for.
     """
     items = term_positions(benchmark.where(F.col(item_col).isNotNull()), item_col, item_text_col).distinct()
-    index = build_index(docs, items, id_col, text_col)
+    index = build_index(docs, items, row_col, text_col)
     found = stored(find_windows(index, passage_windows(items, width)), "hits")
     places = F.explode(F.sequence("start", F.col("start") + F.col("size") - 1)).alias("place")
     hits = found.select("id", "start", "size").distinct().select("id", places).distinct().groupBy("id").agg(
         F.count("*").alias("n_hit"))
     items = found.groupBy("id").agg(F.collect_set("item").alias("items"))
-    lengths = index.where(F.col("term") == END).groupBy("id").agg(F.max("place").cast("long").alias("n_words"))
+    lengths = index.where(F.col("term") == END).select("id", F.col("place").cast("long").alias("n_words"))
     return lengths.join(hits.join(items, "id"), "id", "left").select(
-        F.col("id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+        F.col("id").alias(row_col), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array()).alias("items"))
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                       item_col: str = "item_id", item_text_col: str = "text", width: int = WINDOW) -> DataFrame:
+    """``id_col, n_words, n_hit, items`` for each document, counted as in :func:`search_rows`.
+
+    A document is told by its id: rows that repeat one are read as one document,
+    which has each of their different texts once.  Rows without an id are one
+    document too.
+    """
+    rows = numbered(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "texts")
+    found = search_rows(rows, benchmark, ROW, "text", item_col, item_text_col, width)
+    document = ["id"]
+    texts = rows.select(*document, ROW, F.xxhash64("text").alias("text")).join(found, ROW).groupBy(
+        *document, "text").agg(*[F.first(c).alias(c) for c in ("n_words", "n_hit", "items")])
+    return texts.groupBy(*document).agg(
+        F.sum("n_words").alias("n_words"), F.sum("n_hit").alias("n_hit"),
+        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")).select(
+        F.col("id").alias(id_col), "n_words", "n_hit", "items")
