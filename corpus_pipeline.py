@@ -6,10 +6,10 @@ before it kept.  Stages but the last return the columns of ``docs``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardline.llm.common import stored
+from yardline.llm.common import ROW, numbered, stored
 from yardline.llm.decontaminate import find_contamination
 from yardline.llm.languages import UNKNOWN, identify_languages, learn_languages
 from yardline.llm.packing import pack_documents
@@ -33,16 +33,14 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates.
+    """Keep one row of each group of near duplicates: the one with the smallest id, if any has one.
 
-    Of rows that repeat an id one stays, and so of rows without an id that
-    repeat a text.
+    Rows are told apart by their place, so different texts stay even where they share an id or have none.
     """
-    groups = near_duplicate_groups(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    same = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).orderBy("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").withColumn("_copy", F.row_number().over(same)).where(
-        "_copy = 1").select(*docs.columns)
+    rows = numbered(docs, "rows")
+    groups = near_duplicate_groups(rows, ROW).join(rows.select(ROW, "doc_id"), ROW)
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first"))
+    return rows.join(stored(first.select(f"first.{ROW}"), "first-rows"), ROW, "left_semi").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The whole chain of stages on the small test tables."""
+"""The whole chain of stages on the small test tables, and single stages on texts made up for the tests."""
 
 from __future__ import annotations
 
@@ -15,3 +15,14 @@ def test_each_stage_keeps_columns_and_clean_documents(spark, sf_odd):
     assert 0.8 * total < docs.count() < total
     packed = corpus_pipeline.packed(spark, docs, sf_odd)
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_near_duplicates_go_by_row_and_not_by_id(spark):
+    words = [" ".join(f"{topic}{i}" for i in range(40)) for topic in ("sea", "hill", "town", "wood")]
+    sea, hill, town, wood = words
+    docs = spark.createDataFrame(
+        [(5, sea), (5, hill), (5, hill), (2, sea), (None, town), (None, wood), (None, wood), (None, hill)],
+        "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(2, sea), (5, hill), (None, town), (None, wood)], key=str)
