@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardline.llm.common import ROW, numbered, stored
-from yardline.llm.decontaminate import find_contamination
+from yardline.llm.decontaminate import search_rows
 from yardline.llm.languages import UNKNOWN, identify_languages, learn_languages
 from yardline.llm.packing import pack_documents
 from yardline.llm.secrets import redact_secrets
@@ -45,8 +45,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold ten words in a row of a benchmark item go."""
-    found = find_contamination(docs, read_table(spark, folder, "benchmark")).where("n_hit > 0")
-    return docs.join(stored(found.select("doc_id"), "contaminated"), "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs, "rows")
+    found = search_rows(rows, read_table(spark, folder, "benchmark")).where("n_hit > 0")
+    return rows.join(stored(found.select(ROW), "contaminated"), ROW, "left_anti").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

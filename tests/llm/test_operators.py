@@ -134,6 +134,13 @@ def test_contamination_of_repeated_rows(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 12, 10, [7]), (2, 13, 10, [7])]
 
 
+def test_contamination_of_documents_without_an_id(spark):
+    docs = [(None, "a b c d"), (None, "x a b c"), (None, "x y"), (None, None)]
+    found = decontaminate.find_contamination(texts(spark, docs), texts(spark, [(7, "a b c")], "item_id long, text string"))
+    assert sorted((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in found.fillna(0, "doc_id").collect()) == [
+        (0, 0, 0, []), (0, 2, 0, []), (0, 4, 3, [7]), (0, 4, 3, [7])]
+
+
 def test_terms_near_each_other(spark):
     docs = texts(spark, [(1, "cat a b dog"), (2, "dog cat"), (3, "cat a b c dog")])
     pairs = spark.createDataFrame([("cat", "dog")], "left string, right string")

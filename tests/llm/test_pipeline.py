@@ -26,3 +26,12 @@ def test_near_duplicates_go_by_row_and_not_by_id(spark):
     kept = corpus_pipeline.one_of_each(spark, docs, "")
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(
         [(2, sea), (5, hill), (None, town), (None, wood)], key=str)
+
+
+def test_benchmark_passages_go_by_row_and_not_by_id(spark, scratch_dir):
+    passage = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([(7, passage)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, f"see {passage}"), (None, "clean"), (3, passage), (3, "clean too")],
+                                 "doc_id long, text string")
+    kept = corpus_pipeline.without_benchmarks(spark, docs, scratch_dir)
+    assert sorted(r.text for r in kept.collect()) == ["clean", "clean too"]

@@ -126,13 +126,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     """``id_col, n_words, n_hit, items`` for each document, counted as in :func:`search_rows`.
 
     A document is told by its id: rows that repeat one are read as one document,
-    which has each of their different texts once.  Rows without an id are one
-    document too.
+    which has each of their different texts once.  Each row without an id is a
+    document of its own.
     """
     rows = numbered(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "texts")
     found = search_rows(rows, benchmark, ROW, "text", item_col, item_text_col, width)
-    document = ["id"]
-    texts = rows.select(*document, ROW, F.xxhash64("text").alias("text")).join(found, ROW).groupBy(
+    document = ["id", "alone"]
+    alone = F.when(F.col("id").isNull(), F.col(ROW)).alias("alone")
+    texts = rows.select("id", alone, ROW, F.xxhash64("text").alias("text")).join(found, ROW).groupBy(
         *document, "text").agg(*[F.first(c).alias(c) for c in ("n_words", "n_hit", "items")])
     return texts.groupBy(*document).agg(
         F.sum("n_words").alias("n_words"), F.sum("n_hit").alias("n_hit"),
