@@ -141,6 +141,14 @@ def test_contamination_of_documents_without_an_id(spark):
         (0, 0, 0, []), (0, 2, 0, []), (0, 4, 3, [7]), (0, 4, 3, [7])]
 
 
+def test_contamination_by_items_that_share_an_id(spark):
+    items = [(7, "a b c"), (7, "d e f g"), (7, "a b c"), (None, "h i")]
+    docs = [(1, "x a b c"), (2, "d e f g"), (3, "a e c"), (4, "h i x")]
+    found = decontaminate.find_contamination(texts(spark, docs), texts(spark, items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.n_hit, r["items"]) for r in found.collect()) == [
+        (1, 3, [7]), (2, 4, [7]), (3, 0, []), (4, 2, [])]
+
+
 def test_terms_near_each_other(spark):
     docs = texts(spark, [(1, "cat a b dog"), (2, "dog cat"), (3, "cat a b c dog")])
     pairs = spark.createDataFrame([("cat", "dog")], "left string, right string")

@@ -106,15 +106,17 @@ def search_rows(docs: DataFrame, benchmark: DataFrame, row_col: str = ROW, text_
 
     ``n_hit`` counts words inside any occurrence of ``width`` consecutive words
     of a benchmark item, and ``items`` lists the items they come from.  Null
-    texts have no words.  Items without an id are not looked for.
+    texts have no words.  Items may share an id, each text being looked for;
+    those without one count in ``n_hit`` but can't be listed.
     """
-    items = term_positions(benchmark.where(F.col(item_col).isNotNull()), item_col, item_text_col).distinct()
+    passage = F.struct(F.col(item_col).alias("item"), F.xxhash64(item_text_col).alias("text")).alias("id")
+    items = term_positions(benchmark.select(passage, item_text_col), "id", item_text_col).distinct()
     index = build_index(docs, items, row_col, text_col)
     found = stored(find_windows(index, passage_windows(items, width)), "hits")
     places = F.explode(F.sequence("start", F.col("start") + F.col("size") - 1)).alias("place")
     hits = found.select("id", "start", "size").distinct().select("id", places).distinct().groupBy("id").agg(
         F.count("*").alias("n_hit"))
-    items = found.groupBy("id").agg(F.collect_set("item").alias("items"))
+    items = found.groupBy("id").agg(F.collect_set("item.item").alias("items"))
     lengths = index.where(F.col("term") == END).select("id", F.col("place").cast("long").alias("n_words"))
     return lengths.join(hits.join(items, "id"), "id", "left").select(
         F.col("id").alias(row_col), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
