@@ -13,6 +13,7 @@ import re
 import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -171,6 +172,13 @@ def test_repeats_equal_a_search_of_every_window(spark, width):
         assert (rows[doc].n_words, rows[doc].n_removed, rows[doc].text) == (len(words), len(gone), kept)
 
 
+def test_shared_keys_are_told_apart_to_the_last_bit():
+    key = 1 << 63
+    answers = pa.table({"bucket": [0], "keys": [np.array([key], np.uint64).tobytes()], "low": [np.array([4]).tobytes()]})
+    asked = np.array([key - 1, key, key + 1], np.uint64)
+    assert repeats._Shared(answers)(asked).tolist() == [False, True, False]
+
+
 # -- languages -------------------------------------------------------------
 def test_languages_of_unseen_texts(spark, sf_mid):
     docs = spark.read.parquet(os.path.join(sf_mid, "documents.parquet"))

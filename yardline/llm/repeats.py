@@ -146,7 +146,7 @@ class _Shared:
         """The smallest id for each key, the largest integer for a key that one document has."""
         none = np.iinfo(np.int64).max
         at = np.searchsorted(self.keys, keys)
-        known = np.append(self.keys, 0)[at] == keys
+        known = np.append(self.keys, np.uint64(0))[at] == keys
         return np.where(known & (at < len(self.keys)), np.append(self.low, none)[at], none)
 
 
