@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from yardline.llm.common import ROW, numbered, stored
 from yardline.llm.decontaminate import search_rows
-from yardline.llm.languages import UNKNOWN, identify_languages, learn_languages
+from yardline.llm.languages import UNKNOWN, identify_languages, learn_languages, with_letters
 from yardline.llm.packing import pack_documents
 from yardline.llm.secrets import redact_secrets
 from yardline.llm.simhash import near_duplicate_groups
@@ -22,11 +22,11 @@ from yardline.sources.tables import read_table
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Set ``lang`` to each text's language; texts without one (null, or no letters) go.
 
-    Where no document has a label to learn from, all stay as they are.
+    Where no document has a label to learn from, the others stay as they are.
     """
     model = learn_languages(docs)
     if not model.languages:
-        return docs
+        return with_letters(docs)
     spoken = identify_languages(docs, model, keep=docs.columns, out="_spoken")
     return spoken.where(F.col("_spoken.language") != UNKNOWN).withColumn("lang", F.col("_spoken.language")).select(
         *docs.columns)

@@ -35,3 +35,10 @@ def test_benchmark_passages_go_by_row_and_not_by_id(spark, scratch_dir):
                                  "doc_id long, text string")
     kept = corpus_pipeline.without_benchmarks(spark, docs, scratch_dir)
     assert sorted(r.text for r in kept.collect()) == ["clean", "clean too"]
+
+
+def test_texts_without_letters_go_where_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, None, None), (2, "", None), (3, "12 ½ _!", None), (4, "7 é", None), (5, "語", None)],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == [(4, "7 é", None), (5, "語", None)]

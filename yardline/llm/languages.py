@@ -41,6 +41,18 @@ def words_of(text: str | None) -> list[str]:
     return words if any(c.isalpha() for w in words for c in w) else []
 
 
+def with_letters(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows whose text has a letter, which are those that :func:`words_of` finds words in."""
+    at = docs.columns.index(text_col)
+
+    def work():
+        def step(batch: pa.RecordBatch):
+            yield batch.filter(pa.array([any(map(str.isalpha, x.as_py() or "")) for x in batch.column(at)], pa.bool_()))
+        return step
+
+    return map_batches(docs, T.StructType([field(docs, c) for c in docs.columns]), work)
+
+
 def trigrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of the trigram around each letter, with gaps between words; and where words start."""
     codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le", "surrogatepass"), "<u4")
