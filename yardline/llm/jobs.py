@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from yardline.llm.chat import format_conversations, read_turns, unescape
+from yardline.llm.collocations import mine_collocations
 from yardline.llm.common import map_batches, new_folder
 from yardline.llm.decontaminate import find_contamination
 from yardline.llm.languages import identify_languages, learn_languages
+from yardline.llm.minhash import shingle_duplicate_groups
 from yardline.llm.neighbours import nearest_neighbours
 from yardline.llm.packing import pack_documents
+from yardline.llm.periodic import collapse_runs
 from yardline.llm.repeats import remove_repeats
 from yardline.llm.secrets import find_secrets
 from yardline.llm.simhash import near_duplicate_groups
@@ -50,6 +53,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def shingle_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of texts that share most of their four-word shingles, and whether it is the one to keep."""
+    groups = shingle_duplicate_groups(read_table(spark, folder, "documents"), width=4)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's token ids to Parquet files, and list what the files hold."""
     docs = read_table(spark, folder, "documents")
@@ -122,3 +131,20 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of what it keeps."""
     kept = remove_repeats(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language among all documents."""
+    return mine_collocations(read_table(spark, folder, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each text has, the longest of them, and digests of all runs and of the collapsed text."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = collapse_runs(docs).withColumn("_longest", longest).select(
+        "*", F.col("_longest.length").alias("length"), (-F.col("_longest.col2")).alias("start"),
+        (-F.col("_longest.col3")).alias("period"))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "start", "length", "period",
+                        F.call_function("div", F.lit(1000) * F.col("length"), F.col("period")).alias("exponent_milli"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
