@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from yardline.llm import common
 from yardline.llm.common import stored
 
 
@@ -42,3 +43,22 @@ def test_texts_without_letters_go_where_no_language_is_known(spark):
                                  "doc_id long, text string, lang string")
     kept = corpus_pipeline.known_language(spark, docs, "")
     assert sorted(map(tuple, kept.collect())) == [(4, "7 é", None), (5, "語", None)]
+
+
+def test_rows_are_picked_with_and_without_bitmaps(spark, monkeypatch):
+    """A column that is named as the row number stays as it is."""
+    docs = spark.range(0, 70_000, 1, 3).selectExpr("id", "id * 2 as _row", "'x' as marks")
+    rows = common.numbered(docs, "rows", common.free_name(docs))
+    chosen = rows.where("id % 7 = 3")
+    for size in (common.BITMAP_BYTES, 0):
+        monkeypatch.setattr(common, "BITMAP_BYTES", size)
+        kept, left = (common.pick_rows(rows, chosen, "_row_", keep) for keep in (True, False))
+        assert kept.columns == [*docs.columns, "_row_"]
+        assert kept.where("id % 7 = 3 and _row = id * 2").count() == kept.count() == 10_000
+        assert left.where("id % 7 != 3").count() == left.count() == 60_000
+
+
+def test_a_column_named_like_row_numbers_survives_the_pipeline(spark, scratch_dir):
+    words = [" ".join(f"{topic}{i}" for i in range(40)) for topic in ("sea", "hill")]
+    docs = spark.createDataFrame([(2, words[0], 7), (1, words[0], 8), (3, words[1], 9)], "doc_id long, text string, _row int")
+    assert sorted(map(tuple, corpus_pipeline.one_of_each(spark, docs, "").collect())) == [(1, words[0], 8), (3, words[1], 9)]

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from yardline.session import shared_dir
 
 ROW = "_row"  # tells rows apart where ids are missing or repeated
+BITMAP_BYTES = 64 << 20
 
 
 def new_folder(df: DataFrame, name: str) -> str:
@@ -31,9 +32,35 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(df: DataFrame, name: str) -> DataFrame:
-    """``df``, stored, with a column ``ROW`` that differs for every row and is never null."""
-    return stored(df.withColumn(ROW, F.monotonically_increasing_id()), name)
+def free_name(df: DataFrame, name: str = ROW) -> str:
+    """``name``, made longer until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def numbered(df: DataFrame, name: str, row: str = ROW) -> DataFrame:
+    """``df``, stored, with a column ``row`` that differs for every row and is never null."""
+    return stored(df.withColumn(row, F.monotonically_increasing_id()), name)
+
+
+def pick_rows(rows: DataFrame, chosen: DataFrame, row: str = ROW, keep: bool = True) -> DataFrame:
+    """The :func:`numbered` ``rows`` that ``chosen`` lists, or with ``keep`` false all others.
+
+    Wide rows stay where they are: every task gets a bitmap of all row numbers.
+    Only where these bitmaps pass BITMAP_BYTES, at some 500 million rows, are rows shuffled.
+    """
+    bucket, bit = F.bitmap_bucket_number(row), F.bitmap_bit_position(row)
+    marks = stored(chosen.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("marks")), "row-marks")
+    if marks.count() * 4096 > BITMAP_BYTES:
+        return rows.hint("merge").join(chosen.select(row), row, "left_semi" if keep else "left_anti").select(*rows.columns)
+    at = free_name(rows, "_bucket")
+    mark = free_name(rows, "_marks")
+    byte = F.conv(F.hex(F.substring(mark, (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.call_function("shiftright", byte, (bit % 8).cast("int")).bitwiseAND(1) == 1, F.lit(False))
+    marked = rows.withColumn(at, bucket).join(F.broadcast(marks.toDF(at, mark)), at, "left")
+    return marked.where(found if keep else ~found).select(*rows.columns)
 
 
 def map_batches(df: DataFrame, schema: T.StructType,

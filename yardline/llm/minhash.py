@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -174,12 +174,6 @@ def _links(asked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return dealt.mapInArrow(compare, "a long, b long").where("a != b")
 
 
-def _asked(buckets: DataFrame, nodes: Column, sets: DataFrame) -> DataFrame:
-    """Each of ``nodes`` with every block that holds texts of its buckets."""
-    held = buckets.join(sets.select("node", "block"), "node").select("key", "block").distinct()
-    return buckets.where(nodes).select("key", "node").join(held, "key").select("node", "block").distinct()
-
-
 def shingle_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                              percent: int = 80) -> DataFrame:
     """``id_col, n_shingles, component_id`` for each row of ``docs``.
@@ -207,12 +201,14 @@ def shingle_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col:
     links = stored(_links(pivots, sets, percent).union(same.where("a != node").select("a", "node").distinct()), "pivot-links")
     roots = stored(connected_components(links), "pivot-groups")
 
-    grouped = buckets.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    placed = sets.select("node", "block").distinct().join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = buckets.select("key", "node").join(placed, "node")
     mixed = grouped.groupBy("key").agg(  # two texts have been compared already
         F.min(F.struct("node", "root")).alias("first"), F.min("root").alias("low"), F.max("root").alias("high"),
         F.count("*").alias("n")).where("low < high and n > 2").select("key", F.col("first.root").alias("main"))
-    open_ = stored(grouped.join(mixed, "key"), "mixed-buckets")
-    more = stored(_links(_asked(open_, F.col("root") != F.col("main"), sets), sets, percent), "more-links")
+    mixed = stored(grouped.join(mixed, "key"), "mixed-buckets")
+    asked = mixed.where("root != main").select("key", "node").join(mixed.select("key", "block").distinct(), "key")
+    more = stored(_links(asked.select("node", "block").distinct(), sets, percent), "more-links")
     whole = roots if more.isEmpty() else connected_components(roots.select("node", "root").toDF("a", "b").union(more))
     return prints.select(F.col("id").alias(id_col), "n_shingles").join(
         whole, F.col(id_col) == F.col("node"), "left").select(

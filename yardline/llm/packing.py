@@ -25,6 +25,7 @@ from yardline.llm.common import field, map_batches, stored
 from yardline.llm.tokens import END_ID, encoder, tokenizer_source
 
 LENGTH = 2048
+CACHED = 200_000  # words whose ids a task remembers; in a pipeline, processes hold other stages' data as well
 CLASSES = 128  # piece lengths are told apart to LENGTH / CLASSES tokens
 
 
@@ -39,7 +40,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, id_col:
     end = struct.pack("<I", end_id)
 
     def work():
-        encode = encoder(source.value).encode
+        encode = encoder(source.value, CACHED).encode
 
         def step(batch: pa.RecordBatch):
             which, start, size, sums, total = [], [], [], [], []

@@ -42,7 +42,8 @@ class Encoder:
     whole.
     """
 
-    def __init__(self, source: str) -> None:
+    def __init__(self, source: str, cached: int = CACHED) -> None:
+        self.cached = cached
         self.tokenizer = Tokenizer.from_str(source)
         conf = json.loads(source)
         self.special = [t["content"] for t in conf["added_tokens"]]
@@ -79,7 +80,7 @@ class Encoder:
             return b""
         if not self.by_word or any(s in text for s in self.special) or any(s in text for s in _SEPARATORS):
             return self._whole(text)
-        if len(self.words) > CACHED:
+        if len(self.words) > self.cached:
             self.words.clear()
         if text.isascii():
             text = text.lower()
@@ -102,11 +103,12 @@ def tokenizer_source(path: str) -> str:
 _ENCODERS: dict[int, Encoder] = {}
 
 
-def encoder(source: str) -> Encoder:
-    """One encoder per Python process and tokenizer."""
+def encoder(source: str, cached: int = CACHED) -> Encoder:
+    """One encoder per Python process and tokenizer, which remembers up to ``cached`` words."""
     key = zlib.crc32(source.encode())
     if key not in _ENCODERS:
         _ENCODERS[key] = Encoder(source)
+    _ENCODERS[key].cached = cached
     return _ENCODERS[key]
 
 
