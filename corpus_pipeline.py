@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardline.llm.common import ROW, numbered, stored
+from yardline.llm.common import free_name, numbered, pick_rows, stored
 from yardline.llm.decontaminate import search_rows
 from yardline.llm.languages import UNKNOWN, identify_languages, learn_languages, with_letters
 from yardline.llm.packing import pack_documents
@@ -19,11 +19,20 @@ from yardline.llm.tokens import default_tokenizer
 from yardline.sources.tables import read_table
 
 
+BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Whole texts travel to Python and back in these stages, so a batch holds fewer of them than of short rows."""
+    spark.conf.set(BATCH, min(rows, int(spark.conf.get(BATCH)) or rows))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Set ``lang`` to each text's language; texts without one (null, or no letters) go.
 
     Where no document has a label to learn from, the others stay as they are.
     """
+    short_batches(spark)
     model = learn_languages(docs)
     if not model.languages:
         return with_letters(docs)
@@ -37,17 +46,19 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Rows are told apart by their place, so different texts stay even where they share an id or have none.
     """
-    rows = numbered(docs, "rows")
-    groups = near_duplicate_groups(rows, ROW).join(rows.select(ROW, "doc_id"), ROW)
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first"))
-    return rows.join(stored(first.select(f"first.{ROW}"), "first-rows"), ROW, "left_semi").select(*docs.columns)
+    row = free_name(docs)
+    rows = numbered(docs, "rows", row)
+    groups = near_duplicate_groups(rows, row).join(rows.select(row, "doc_id"), row)
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias("first"))
+    return pick_rows(rows, first.select(f"first.{row}"), row).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold ten words in a row of a benchmark item go."""
-    rows = numbered(docs, "rows")
-    found = search_rows(rows, read_table(spark, folder, "benchmark")).where("n_hit > 0")
-    return rows.join(stored(found.select(ROW), "contaminated"), ROW, "left_anti").select(*docs.columns)
+    row = free_name(docs)
+    rows = numbered(docs, "rows", row)
+    found = search_rows(rows, read_table(spark, folder, "benchmark"), row).where("n_hit > 0")
+    return pick_rows(rows, found, row, keep=False).select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
