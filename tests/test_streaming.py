@@ -23,9 +23,9 @@ def _view(i, customer, car, days=0.0, source="Direct"):
 
 
 # Made-up arrivals: the second file re-delivers view 2 and brings view 5,
-# which is 20 days older than the newest view already seen.
+# which is exactly 21 days older than the newest view already seen.
 FIRST = [_view(1, 10, 100), _view(2, 11, 100, 1), _view(3, 10, 101, 2)]
-SECOND = [_view(2, 11, 100, 1), _view(4, 12, 101, 3), _view(5, 13, 102, -18)]
+SECOND = [_view(2, 11, 100, 1), _view(4, 12, 101, 3), _view(5, 13, 102, -19)]
 THIRD = [_view(6, 10, 100, 4), _view(3, 10, 101, 2), _view(7, 14, 102, 4.5)]
 
 

@@ -2,11 +2,11 @@
 and recomputed counters.
 
 The shop's references are declared once in :data:`REFERENCES` with their
-on-delete action.  Deletes propagate over that graph with joins: a cascade
-removes child rows with a ``left_anti`` join on the deleted keys and passes
-the removed rows' own keys on to their children; a restrict reports the
-blocking child rows; a set-null clears the reference.  Nothing is collected
-but the decision whether anything is blocked.
+on-delete action.  Deletes spread over that graph as sets of keys: each step
+finds the children of the keys that the step before added, until there are no
+new ones, so references in a circle or along several paths need no special
+care.  Then every table is filtered once for each of its references.  A restrict
+reports the blocking child rows, and a set-null clears the reference.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from yardline.functions.dates import DEFAULT_AS_OF, ts_lit
 from yardline.functions.domains import SALES_EXCLUDED, kept_order
 from yardline.functions.text import strip_ws
+from yardline.session import checkpointed
 
 CASCADE, RESTRICT, SET_NULL = "cascade", "restrict", "set_null"
 
@@ -46,19 +47,26 @@ REFERENCES = (
     Reference("order_item", "order_id", "purchase_order", "order_id", CASCADE),
     Reference("shipping_logistics", "order_item_id", "order_item", "order_item_id", CASCADE),
     Reference("cart_item", "cart_id", "shopping_cart", "cart_id", CASCADE),
+    Reference("search_history", "customer_id", "buyer", "customer_id", CASCADE),
+    Reference("wishlist", "customer_id", "buyer", "customer_id", CASCADE),
+    Reference("wishlist_item", "wishlist_id", "wishlist", "wishlist_id", CASCADE),
+    Reference("wishlist_item", "car_id", "car", "car_id", CASCADE),
+    Reference("payment_transaction", "order_id", "purchase_order", "order_id", CASCADE),
 )
 
 PRIMARY_KEYS = {
     "buyer": "customer_id", "car": "car_id", "purchase_order": "order_id", "order_item": "order_item_id",
     "shipping_logistics": "shipping_id", "shopping_cart": "cart_id", "cart_item": "cart_item_id",
     "review": "review_id", "product_view_history": "product_view_id", "auction_supplier": "supplier_id",
+    "search_history": "search_id", "wishlist": "wishlist_id", "wishlist_item": "wishlist_item_id",
+    "payment_transaction": "transaction_id",
 }
 
 
 def orphan_reference_report(tables: dict[str, DataFrame], references=REFERENCES) -> DataFrame:
-    """Per reference: child rows (and distinct values) whose non-NULL value has no parent."""
+    """Per reference between ``tables``: child rows (and distinct values) whose non-NULL value has no parent."""
     parts = []
-    for ref in references:
+    for ref in (r for r in references if r.child in tables and r.parent in tables):
         child = tables[ref.child].select(F.col(ref.column).alias("_v")).filter(F.col("_v").isNotNull())
         # One row per value, so that a value with many rows is no burden to the join.
         child = child.groupBy("_v").agg(F.count(F.lit(1)).alias("n"))
@@ -82,47 +90,132 @@ class DeleteResult:
     blocked: dict[str, DataFrame]
 
 
-def propagate_deletes(tables: dict[str, DataFrame], table: str, keys: DataFrame,
-                      references=REFERENCES) -> DeleteResult:
+def _keys(rows: DataFrame, column: str) -> DataFrame:
+    return rows.select(F.col(column).alias("_k"))
+
+
+def _naming(rows: DataFrame, column: str, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """``rows`` whose ``column`` is, or with ``left_anti`` isn't, among ``keys``."""
+    return rows.join(keys, rows[column] == keys["_k"], how)
+
+
+def cascade(tables: dict[str, DataFrame], start: dict[str, DataFrame], references=REFERENCES,
+            keys: dict[str, str] = PRIMARY_KEYS) -> dict[str, DataFrame]:
+    """All keys that go if those of ``start`` (``_k`` by table) do, for tables that others refer to.
+
+    Tables without children are left out: their rows follow from the keys of their parents.
+    """
+    parents = {r.parent for r in references}
+    gone = {name: checkpointed(found.distinct()) for name, found in start.items()}
+    new = dict(gone)
+    while new:
+        found: dict[str, DataFrame] = {}
+        for ref in references:
+            if ref.on_delete == CASCADE and ref.parent in new and ref.child in parents:
+                hit = _keys(_naming(tables[ref.child], ref.column, new[ref.parent]), keys[ref.child])
+                found[ref.child] = found[ref.child].union(hit) if ref.child in found else hit
+        new = {}
+        for name, hit in found.items():
+            hit = hit.distinct()
+            hit = checkpointed(hit.join(gone[name], "_k", "left_anti") if name in gone else hit)
+            if not hit.isEmpty():
+                new[name] = hit
+                gone[name] = gone[name].union(hit) if name in gone else hit
+    return gone
+
+
+def propagate_deletes(tables: dict[str, DataFrame], table: str, keys: DataFrame, references=REFERENCES,
+                      primary_keys: dict[str, str] = PRIMARY_KEYS) -> DeleteResult:
     """Delete ``keys`` (one column, the table's primary key) from ``table``.
 
     Returns every table after the delete, the changed table names and, per
     restricting reference, ``key, rows`` of child rows that block the delete.
-    The caller decides whether any block stops the delete.
+    The caller decides whether any block stops the delete.  Rows that named no
+    parent before stay.
     """
-    current = dict(tables)
-    changed: list[str] = []
-    blocked: dict[str, DataFrame] = {}
-    pending = [(table, PRIMARY_KEYS[table], keys.select(F.col(keys.columns[0]).alias("_k")).distinct())]
-    while pending:
-        name, column, values = pending.pop(0)
-        rows, pk = current[name], PRIMARY_KEYS[name]
-        current[name] = rows.join(values, rows[column] == values["_k"], "left_anti")
-        if name not in changed:
-            changed.append(name)
-        children = [r for r in references if r.parent == name]
-        deleted = values
-        if children and column != pk:
-            deleted = rows.join(values, rows[column] == values["_k"], "left_semi").select(F.col(pk).alias("_k")).distinct()
-        for ref in children:
-            child = current[ref.child]
-            hit = child[ref.column] == deleted["_k"]
+    references = [r for r in references if r.child in tables and r.parent in tables]
+    gone = cascade(tables, {table: _keys(keys, keys.columns[0])}, references, primary_keys)
+    current, changed, blocked = dict(tables), [], {}
+    for name, rows in tables.items():
+        if name in gone:
+            rows = _naming(rows, primary_keys[name], gone[name], "left_anti")
+        hit = [r for r in references if r.child == name and r.parent in gone]
+        for ref in hit:
             if ref.on_delete == RESTRICT:
-                blocked[f"{ref.child}.{ref.column}"] = (
-                    child.join(deleted, hit, "left_semi").groupBy(F.col(ref.column).alias("key"))
-                    .agg(F.count(F.lit(1)).alias("rows")))
+                blocked[f"{name}.{ref.column}"] = _naming(tables[name], ref.column, gone[ref.parent]).groupBy(
+                    F.col(ref.column).alias("key")).agg(F.count(F.lit(1)).alias("rows"))
             elif ref.on_delete == SET_NULL:
-                flagged = deleted.withColumn("_gone", F.lit(True))
-                current[ref.child] = (child.join(flagged, hit, "left")
-                                      .withColumn(ref.column, F.when(F.col("_gone").isNull(), F.col(ref.column)))
-                                      .drop("_k", "_gone"))
-                if ref.child not in changed:
-                    changed.append(ref.child)
-            else:
-                pending.append((ref.child, ref.column, deleted))
+                rows = _cleared(rows, ref.column, gone[ref.parent])
+            elif name not in gone:
+                rows = _naming(rows, ref.column, gone[ref.parent], "left_anti")
+        if name in gone or any(r.on_delete != RESTRICT for r in hit):
+            current[name] = rows
+            changed.append(name)
     return DeleteResult(current, changed, blocked)
 
 
+def _cleared(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """``rows`` with NULL for each value of ``column`` that is among ``keys``."""
+    flagged = keys.withColumn("_gone", F.lit(True))
+    return rows.join(flagged, rows[column] == flagged["_k"], "left").withColumn(
+        column, F.when(F.col("_gone").isNull(), F.col(column))).drop("_k", "_gone")
+
+
+@dataclass
+class MendResult:
+    tables: dict[str, DataFrame]
+    set_aside: dict[str, DataFrame]
+    report: DataFrame
+
+
+def mend_references(tables: dict[str, DataFrame], references=REFERENCES,
+                    primary_keys: dict[str, str] = PRIMARY_KEYS) -> MendResult:
+    """Leave only references that hold: a row that names a missing parent is set aside, and so are all that depend on it.
+
+    References that a delete would set to NULL are cleared instead, and their
+    rows stay.  ``report`` has a row for each dangling reference: ``table_name,
+    row_id, column_name, missing_id, action``.
+    """
+    references = [r for r in references if r.child in tables and r.parent in tables]
+    missing = {}
+    for ref in references:  # values, not rows: a value that many rows share costs one row a task
+        named = _keys(tables[ref.child], ref.column).where("_k is not null").distinct()
+        missing[ref] = checkpointed(named.join(_keys(tables[ref.parent], ref.parent_key), "_k", "left_anti"))
+    parents, start = {r.parent for r in references}, {}
+    for ref in references:
+        if ref.child in parents and ref.on_delete != SET_NULL:
+            hit = _keys(_naming(tables[ref.child], ref.column, missing[ref]), primary_keys[ref.child])
+            start[ref.child] = start[ref.child].union(hit) if ref.child in start else hit
+    spreading = [Reference(r.child, r.column, r.parent, r.parent_key, SET_NULL if r.on_delete == SET_NULL else CASCADE)
+                 for r in references]
+    gone = cascade(tables, start, spreading, primary_keys)
+    kept, aside, parts = dict(tables), {}, []
+    for ref in references:
+        lost = missing[ref].union(gone[ref.parent]) if ref.parent in gone else missing[ref]
+        named = _naming(tables[ref.child].select(F.col(primary_keys[ref.child]).alias("row_id"), F.col(ref.column)), ref.column, lost)
+        cleared = ref.on_delete == SET_NULL
+        parts.append(named.distinct().select(
+            F.lit(ref.child).alias("table_name"), "row_id", F.lit(ref.column).alias("column_name"),
+            F.col(ref.column).alias("missing_id"), F.lit("cleared" if cleared else "set aside").alias("action")))
+        if cleared:
+            kept[ref.child] = _cleared(kept[ref.child], ref.column, lost)
+            continue
+        rows = _naming(tables[ref.child], ref.column, lost)  # as they were stored
+        for other in aside.get(ref.child, []):
+            rows = _naming(rows, other[0], other[1], "left_anti")  # each row once
+        aside.setdefault(ref.child, []).append((ref.column, lost, rows))
+        kept[ref.child] = _naming(kept[ref.child], ref.column, lost, "left_anti")
+    report = parts[0]
+    for part in parts[1:]:
+        report = report.union(part)
+    together = {}
+    for name, pieces in aside.items():
+        together[name] = pieces[0][2]
+        for piece in pieces[1:]:
+            together[name] = together[name].union(piece[2])
+    return MendResult({name: kept[name] for name in {r.child for r in references}}, together, report)
+
+
 def inactive_buyers_without_orders(buyers: DataFrame, orders: DataFrame,
                                    before: str = "2023-01-01 00:00:00") -> DataFrame:
     stale = buyers.filter(F.col("last_activity_date") < ts_lit(before))

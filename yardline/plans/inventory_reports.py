@@ -41,12 +41,8 @@ def stock_history_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return inv.stock_history_by_day(t.car, t.order_item, t.purchase_order)
 
 
-PREVIEW_COLUMNS = ("car_id", "vin", "make", "model", "year", "status", "current_listing_price_jpy",
-                   "date_added_to_inventory")
-
-
 def table_preview(spark: SparkSession, folder: str) -> DataFrame:
-    return inv.table_preview(Tables(spark, folder).car, "car_id").select(*PREVIEW_COLUMNS)
+    return inv.table_preview(Tables(spark, folder).car, "car_id")
 
 
 INVENTORY_ENGAGEMENT_SQL = """
@@ -105,8 +101,7 @@ SELECT {_LIST} FROM p, q WHERE view_count < q.q AND engagement_score >= 1
 """
 
 TABLE_PREVIEW_SQL = """
-SELECT car_id, vin, make, model, year, status, current_listing_price_jpy, date_added_to_inventory
-FROM car ORDER BY car_id LIMIT 100
+SELECT * FROM car ORDER BY car_id LIMIT 100
 """
 
 STOCK_HISTORY_BY_DAY_SQL = """

@@ -19,15 +19,16 @@ from yardline.sources.tables import Tables
 SEED = 42
 REFERENCE_TABLES = ("buyer", "car", "purchase_order", "order_item", "shipping_logistics", "shopping_cart",
                     "cart_item", "review", "product_view_history", "auction_supplier")
+ALL_TABLES = (*REFERENCE_TABLES, "payment_transaction", "wishlist", "wishlist_item", "search_history")
 
 
-def shop_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def shop_tables(spark: SparkSession, folder: str, names=ALL_TABLES) -> dict[str, DataFrame]:
     t = Tables(spark, folder)
-    return {name: getattr(t, name) for name in REFERENCE_TABLES}
+    return {name: getattr(t, name) for name in names}
 
 
 def orphan_reference_report(spark: SparkSession, folder: str) -> DataFrame:
-    return mt.orphan_reference_report(shop_tables(spark, folder))
+    return mt.orphan_reference_report(shop_tables(spark, folder, REFERENCE_TABLES))
 
 
 def _row_counts(tables: dict[str, DataFrame], names) -> DataFrame:
@@ -76,6 +77,21 @@ def propagate_car_deletes(spark: SparkSession, folder: str) -> DataFrame:
     return blocked
 
 
+def publish_mended(tables: dict[str, DataFrame], store: TableStore) -> DataFrame:
+    """Publish tables in which every reference holds, beside the rows set aside; returns the report."""
+    result = mt.mend_references(tables)
+    run = store.begin()
+    aside = {f"{name}_set_aside": rows for name, rows in result.set_aside.items()}
+    written = run.write_all({**result.tables, **aside, "dangling_references": result.report})
+    run.publish({"job": "mend_references"})
+    return written["dangling_references"]
+
+
+def mend_dangling_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Set aside rows whose parent is missing, and whatever depends on them, over all tables."""
+    return publish_mended(shop_tables(spark, folder), fresh_store(spark, "mended_references"))
+
+
 MASK_COLUMNS = ("order_id", "customer_id", "order_date", "total_amount_jpy", "order_status")
 
 
@@ -151,7 +167,26 @@ ORPHAN_REFERENCE_REPORT_SQL = "\nUNION ALL\n".join(
        count(*) AS orphan_rows, count(DISTINCT {r.column}) AS orphan_keys
 FROM {r.child} WHERE {r.column} IS NOT NULL
   AND {r.column} NOT IN (SELECT {r.parent_key} FROM {r.parent} WHERE {r.parent_key} IS NOT NULL)"""
-    for r in mt.REFERENCES)
+    for r in mt.REFERENCES if {r.child, r.parent} <= {*REFERENCE_TABLES})
+
+
+def _mended_sql() -> str:
+    """Parents first: the rows of each table whose references all hold, and then every value that names no such row."""
+    chain = ("purchase_order", "shopping_cart", "wishlist", "order_item")
+    holds = {name: [r for r in mt.REFERENCES if r.child == name and r.on_delete != mt.SET_NULL] for name in ALL_TABLES}
+
+    def kept(ref: mt.Reference) -> str:
+        return f"(SELECT {ref.parent_key} FROM {'kept_' if ref.parent in chain else ''}{ref.parent})"
+
+    steps = [f"kept_{name} AS (SELECT * FROM {name} WHERE " + " AND ".join(
+        f"({r.column} IS NULL OR {r.column} IN {kept(r)})" for r in holds[name]) + ")" for name in chain]
+    found = [f"SELECT DISTINCT '{r.child}' AS table_name, {mt.PRIMARY_KEYS[r.child]} AS row_id, '{r.column}' AS column_name, "
+             f"{r.column} AS missing_id, '{'cleared' if r.on_delete == mt.SET_NULL else 'set aside'}' AS action "
+             f"FROM {r.child} WHERE {r.column} IS NOT NULL AND {r.column} NOT IN {kept(r)}" for r in mt.REFERENCES]
+    return f"WITH {', '.join(steps)} " + " UNION ALL ".join(found)
+
+
+MEND_DANGLING_REFERENCES_SQL = _mended_sql()
 
 PROPAGATE_BUYER_DELETES_SQL = """
 WITH gone AS (

@@ -26,9 +26,10 @@ from yardline.operators.funnel import STAGES
 from yardline.session import pin_utc
 from yardline.sources.store import TableStore
 
-LATENESS = "21 days"
+# Views may be 21 days late; a row exactly as old as the watermark is dropped, so that lies a day behind.
+LATENESS = "22 days"
 # Day-truncated times lag the row's own time by up to a day.
-DAY_LATENESS = "22 days"
+DAY_LATENESS = "23 days"
 
 VIEW_SCHEMA = T.StructType([
     T.StructField("product_view_id", T.LongType()), T.StructField("customer_id", T.LongType()),
