@@ -138,6 +138,18 @@ class _Block:
         order = np.argsort(values, kind="stable")
         self.owners, (self.values, self.starts) = owners[order], np.unique(values[order], return_index=True)
         self.ends = np.append(self.starts[1:], len(values))
+        self.groups = np.arange(len(sets))
+
+    def new_links(self, found: np.ndarray, percent: int) -> np.ndarray:
+        """One node of each group of sets that ``found`` is like, which then are one group.
+
+        So a block has no more links than sets and questions, however many are alike.
+        """
+        alike = self.like(found, percent)
+        groups, first = np.unique(self.groups[alike], return_index=True)
+        if len(groups) > 1:
+            self.groups[np.isin(self.groups, groups)] = groups[0]
+        return self.nodes[alike[first]]
 
     def like(self, found: np.ndarray, percent: int) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.values, found), len(self.values) - 1)
@@ -145,11 +157,11 @@ class _Block:
         lengths = self.ends[at] - self.starts[at]
         places = np.repeat(self.starts[at] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
         both = np.bincount(self.owners[places], minlength=len(self.nodes))
-        return self.nodes[100 * both >= percent * (self.sizes + len(found) - both)]
+        return np.flatnonzero(100 * both >= percent * (self.sizes + len(found) - both))
 
 
 def _links(asked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` between each node ``asked`` about and the sets of the ``block`` it is compared with."""
+    """Links ``a, b`` that join each node ``asked`` about to all like sets of the ``block`` it is compared with."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, nodes, held, block = None, [], [], None
         for batch in batches:
@@ -162,7 +174,7 @@ def _links(asked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                     held.append(found)
                     continue
                 block = block or _Block(nodes, held)
-                others = block.like(np.frombuffer(found, np.uint64), percent)
+                others = block.new_links(np.frombuffer(found, np.uint64), percent)
                 a += [node] * len(others)
                 b += others.tolist()
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
