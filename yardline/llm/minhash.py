@@ -215,12 +215,16 @@ def shingle_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     placed = sets.select("node", "block").distinct().join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     grouped = buckets.select("key", "node").join(placed, "node")
-    mixed = grouped.groupBy("key").agg(  # two texts have been compared already
+    mixed = grouped.groupBy("key").agg(
         F.min(F.struct("node", "root")).alias("first"), F.min("root").alias("low"), F.max("root").alias("high"),
-        F.count("*").alias("n")).where("low < high and n > 2").select("key", F.col("first.root").alias("main"))
-    mixed = stored(grouped.join(mixed, "key"), "mixed-buckets")
-    asked = mixed.where("root != main").select("key", "node").join(mixed.select("key", "block").distinct(), "key")
-    more = stored(_links(asked.select("node", "block").distinct(), sets, percent), "more-links")
+        F.count("*").alias("n"), F.collect_set("block").alias("blocks"))
+    mixed = mixed.where("low < high and n > 2").select(  # two texts have been compared already
+        F.col("key").alias("mixed"), F.col("first.root").alias("main"), "blocks")
+    apart = grouped.join(mixed, (F.col("key") == F.col("mixed")) & (F.col("root") != F.col("main")))
+    # A text meets much the same blocks in many buckets.
+    asked = apart.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks")).select(
+        "node", F.explode("blocks").alias("block"))
+    more = stored(_links(asked, sets, percent), "more-links")
     whole = roots if more.isEmpty() else connected_components(roots.select("node", "root").toDF("a", "b").union(more))
     return prints.select(F.col("id").alias(id_col), "n_shingles").join(
         whole, F.col(id_col) == F.col("node"), "left").select(
