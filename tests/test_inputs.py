@@ -57,7 +57,7 @@ def test_white_space_and_digits_are_exact(spark):
         "Port of Kobe", False, True)
 
 
-def test_only_required_references_reject_a_row(spark):
+def test_references_that_name_no_row(spark):
     specs = {s.name: s for s in ld.SHOP_SPECS}
     keys = spark.createDataFrame([(1, 71)], "_row long, _id long")
 
@@ -70,9 +70,11 @@ def test_only_required_references_reject_a_row(spark):
 
     car = dict(vin="V1", chassis_code="c", make="m", model="m", year="2010", steering_side="right",
                current_listing_price_jpy="5", status="available")
-    for supplier, wanted in (("9", None), ("Kobe Auctions", None), ("1", 71)):
+    for supplier, wanted in (("9", None), (None, None), ("1", 71)):
         loaded = load("car", supplier_id=supplier, **car)
         assert (loaded.outcome, loaded.supplier_id) == ("inserted", wanted)
+    named = load("car", supplier_id="Kobe Auctions", **car)  # a name is no row number
+    assert (named.outcome, named.reasons) == ("rejected", ["type:supplier_id"])
     item = load("order_item", order_id="9", car_id="1", unit_price_jpy="5", quantity="1", item_status="allocated",
                 customs_documentation_status="pending")
     assert (item.outcome, item.reasons) == ("rejected", ["fk:order_id"])
