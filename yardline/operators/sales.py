@@ -7,12 +7,17 @@ the hot keys of the item table collapse in the map-side partial aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardline.functions.domains import FUNNEL_EXCLUDED, SALES_EXCLUDED, kept_order, money_zero
 
 PERIODS = ("day", "week", "month")
+SPAN_FIGURES = {"orders": "bigint", "cars_sold": "bigint", "order_revenue_jpy": "decimal(25,2)", "customers": "bigint",
+                "returning_customers": "bigint"}
 
 
 def period_start(ts: Column, period: str) -> Column:
@@ -190,3 +195,47 @@ def payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
                     F.coalesce("repeats", F.lit(0)).cast("bigint").alias("double_booked"), "payment_status",
                     "derived_status", F.coalesce(F.col("derived_status") == F.col("payment_status"), F.lit(False))
                     .alias("agrees")))
+
+
+def span_gains(orders: DataFrame, items: DataFrame, first: date, months: int, excluded=SALES_EXCLUDED) -> DataFrame:
+    """What each month adds to the spans that start in each month: ``start, month`` and a sum for every figure.
+
+    Customers can't be added up over months, but a customer is new to a span in
+    the month ``m`` if the month of their order before it lies ahead of the
+    span's start.  So each customer's months count for the starts between two of
+    them, and the result has a row for each pair of months, however many orders
+    there are.  Months are numbered from ``first``.
+    """
+    number = F.year("order_date") * 12 + F.month("order_date") - (first.year * 12 + first.month)
+    kept = orders.filter(kept_order(F.col("order_status"), excluded)).select(
+        "order_id", "customer_id", "total_amount_jpy", number.alias("month"))
+    # One row for each customer and month, so even the largest customer has few.
+    active = (kept.where(F.col("month").between(0, months - 1)).join(items_per_order(items), "order_id")
+              .groupBy("customer_id", "month").agg(
+                  F.count("*").alias("orders"), F.sum("item_rows").alias("cars_sold"),
+                  F.sum("total_amount_jpy").cast("decimal(25,2)").alias("order_revenue_jpy")))
+    earlier = Window.partitionBy("customer_id").orderBy("month")
+    known = active.where("customer_id is not null").select(
+        "month", "orders", F.lag("month", 1, -1).over(earlier).alias("last"), F.lag("month", 2, -1).over(earlier).alias("before"),
+        F.lag("orders", 1, 0).over(earlier).alias("last_orders"))
+    twice = (F.col("orders") > 1).cast("int").alias("returning_customers")
+    parts = [  # each counts for the starts after ``low`` up to ``high``
+        active.select("month", F.lit(-1).alias("low"), F.col("month").alias("high"), "orders", "cars_sold", "order_revenue_jpy"),
+        known.select("month", F.col("last").alias("low"), F.col("month").alias("high"), F.lit(1).alias("customers"), twice),
+        known.where("last_orders = 1").select("month", F.col("before").alias("low"), F.col("last").alias("high"),
+                                              F.lit(1).alias("returning_customers"))]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    sums = [F.sum(name).alias(name) for name in SPAN_FIGURES]
+    return together.groupBy("month", "low", "high").agg(*sums).withColumn(
+        "start", F.explode(F.sequence(F.col("low") + 1, F.col("high")))).groupBy("start", "month").agg(*sums)
+
+
+def sales_by_span(gains: DataFrame, first: date, months: int) -> DataFrame:
+    """Figures of every span of whole months, from the stored or fresh result of :func:`span_gains`."""
+    numbers = gains.sparkSession.range(months).select(F.col("id").cast("int").alias("start"))
+    spans = numbers.select("start", F.explode(F.sequence("start", F.lit(months - 1))).alias("month"))
+    so_far = Window.partitionBy("start").orderBy("month")
+    totals = [F.coalesce(F.sum(name).over(so_far), F.lit(0)).cast(kind).alias(name) for name, kind in SPAN_FIGURES.items()]
+    return spans.join(gains, ["start", "month"], "left").select(
+        F.add_months(F.lit(first), F.col("start")).alias("first_month"),
+        F.add_months(F.lit(first), F.col("month")).alias("last_month"), *totals)

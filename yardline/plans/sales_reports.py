@@ -8,6 +8,8 @@ SQL (DuckDB dialect) for testing.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from yardline.operators import customers as cu
@@ -85,6 +87,15 @@ def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return report
 
 
+FIRST_MONTH, MONTHS = date(2021, 1, 1), 48
+
+
+def sales_for_any_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, distinct and returning customers of every span of months from 2021 to 2024, ready to be picked from."""
+    t = Tables(spark, folder)
+    return sa.sales_by_span(sa.span_gains(t.purchase_order, t.order_item, FIRST_MONTH, MONTHS), FIRST_MONTH, MONTHS)
+
+
 
 SALES_BY_MONTH_SQL = _sales_by_period_sql(
     "CAST(date_trunc('month', o.order_date AT TIME ZONE 'UTC') AS DATE)")
@@ -188,3 +199,19 @@ d AS (
   FROM purchase_order o LEFT JOIN p USING (order_id))
 SELECT *, coalesce(derived_status = payment_status, false) AS agrees FROM d
 """
+
+SALES_FOR_ANY_SPAN_SQL = """
+WITH months AS (SELECT CAST(unnest(generate_series(DATE '2021-01-01', DATE '2024-12-01', INTERVAL 1 MONTH)) AS DATE) AS m),
+cars AS (SELECT order_id, count(*) AS n FROM order_item GROUP BY order_id),
+kept AS (
+  SELECT o.customer_id, o.total_amount_jpy, cars.n, CAST(date_trunc('month', o.order_date AT TIME ZONE 'UTC') AS DATE) AS m
+  FROM purchase_order o JOIN cars USING (order_id) WHERE o.order_status <> 'cancelled' AND o.order_date IS NOT NULL),
+buyers AS (
+  SELECT a.m AS first_month, b.m AS last_month, k.customer_id, count(k.m) AS orders, sum(k.n) AS cars_sold,
+         sum(k.total_amount_jpy) AS revenue
+  FROM months a JOIN months b ON a.m <= b.m LEFT JOIN kept k ON k.m BETWEEN a.m AND b.m GROUP BY ALL)
+SELECT first_month, last_month, CAST(sum(orders) AS BIGINT) AS orders, CAST(coalesce(sum(cars_sold), 0) AS BIGINT) AS cars_sold,
+       CAST(coalesce(sum(revenue), 0) AS DECIMAL(25,2)) AS order_revenue_jpy, count(customer_id) AS customers,
+       count(*) FILTER (customer_id IS NOT NULL AND orders > 1) AS returning_customers
+FROM buyers GROUP BY first_month, last_month
+"""
