@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardline.operators import maintenance as mt
+from yardline.operators import masking
 from yardline.plans.ingest_jobs import fresh_store
 from yardline.sources.store import TableStore
 from yardline.sources.tables import Tables
@@ -104,6 +105,19 @@ def mask_order_dates(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(*MASK_COLUMNS)
 
 
+HISTORY_TABLES = ("buyer", "purchase_order", "payment_transaction", "order_item", "shipping_logistics", "shopping_cart",
+                  "cart_item", "wishlist", "wishlist_item", "review", "product_view_history", "search_history")
+
+
+def mask_customer_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a copy of all customer tables in which each customer's times are shifted by the same days."""
+    masked, times = masking.mask_histories(shop_tables(spark, folder, HISTORY_TABLES), SEED)
+    run = fresh_store(spark, "masked_histories").begin()
+    written = run.write_all({**masked, "masked_times": times})
+    run.publish({"job": "mask_customer_histories"})  # the seed stays secret
+    return written["masked_times"]
+
+
 def jitter_inventory_dates(spark: SparkSession, folder: str) -> DataFrame:
     cars = Tables(spark, folder).car
     moved = mt.jitter_dates(cars, "car_id", "date_added_to_inventory", SEED)
@@ -230,6 +244,23 @@ SELECT order_id, customer_id,
 FROM purchase_order
 """
 
+_TIMES = {
+    "buyer": ("registration_date", "last_login_date", "last_activity_date"), "purchase_order": ("order_date",),
+    "payment_transaction": ("payment_date",), "shipping_logistics": ("ship_date", "estimated_arrival_date", "actual_arrival_date"),
+    "shopping_cart": ("created_date", "last_updated_date"), "cart_item": ("added_date",),
+    "wishlist": ("created_date", "last_updated_date"), "wishlist_item": ("added_date",), "review": ("review_date",),
+    "product_view_history": ("view_timestamp",), "search_history": ("search_timestamp",)}
+_WAYS = {
+    "payment_transaction": "LEFT JOIN purchase_order o USING (order_id)", "cart_item": "LEFT JOIN shopping_cart o USING (cart_id)",
+    "wishlist_item": "LEFT JOIN wishlist o USING (wishlist_id)",
+    "shipping_logistics": "LEFT JOIN order_item i USING (order_item_id) LEFT JOIN purchase_order o ON o.order_id = i.order_id"}
+
+MASK_CUSTOMER_HISTORIES_SQL = " UNION ALL ".join(
+    f"SELECT DISTINCT '{name}' AS table_name, t.{mt.PRIMARY_KEYS[name]} AS row_id, '{time}' AS column_name, t.{time} + to_days(CAST("
+    f"{_HASH_SQL.format(key='o.customer_id' if name in _WAYS else 't.customer_id')} % 361 - 180 AS INTEGER)) AS masked_at "
+    f"FROM {name} t {_WAYS.get(name, '')} WHERE t.{time} IS NOT NULL"
+    for name, times in _TIMES.items() for time in times)
+
 JITTER_INVENTORY_DATES_SQL = f"""
 SELECT car_id, date_added_to_inventory AS old_date_added,
        CASE WHEN date_added_to_inventory IS NOT NULL THEN
