@@ -28,7 +28,7 @@ TEXTS = 500  # read at a time
 SIDE = 1024  # ids along a tile
 DENSE_ROWS = 16  # tiles in each direction that may be dense
 DENSE = SIDE * SIDE // 16  # pairs from which a tile is counted at direct addresses
-HELD = 1 << 23  # pairs that a task gathers before it counts them
+HELD = 1 << 22  # pairs that a task gathers before it counts them
 BREAKS = bytes.maketrans(b".,;:!?\n\v\f\r", b"." * 10)
 
 
@@ -62,7 +62,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language, texts in _by_language(batch):
             counts.setdefault(language, Counter()).update(_words(texts))
-        if sum(map(len, counts.values())) > HELD // 8:
+        if sum(map(len, counts.values())) > HELD // 4:
             yield from told()
     yield from told()
 
@@ -74,7 +74,10 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     sizes = np.bincount(tile, minlength=DENSE_ROWS**2 + 1)
     dense = np.flatnonzero(sizes[:-1] >= DENSE)
     sparse = ~np.isin(tile, dense)
-    pairs, counts = np.unique(left[sparse] << 32 | right[sparse], return_counts=True)
+    codes = left[sparse].astype(np.int64)
+    codes <<= 32
+    codes |= right[sparse]
+    pairs, counts = np.unique(codes, return_counts=True)
     pairs, counts = [pairs], [counts]
     for number in dense.tolist():
         here = tile == number
@@ -104,7 +107,7 @@ def _count_successors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
     for batch in batches:
         if len(batch):
-            ids = _flat(batch.column(0))[0].astype(np.int64)
+            ids = _flat(batch.column(0))[0]
             both = np.flatnonzero((ids[1:] > 0) & (ids[:-1] > 0))
             held.append((ids[both], ids[both + 1]))
             if sum(len(x) for x, _ in held) > HELD:
