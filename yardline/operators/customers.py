@@ -13,7 +13,7 @@ with every country.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardline.functions.dates import DEFAULT_AS_OF, ts_lit
@@ -78,6 +78,7 @@ RFM_RULES = (
 PROSPECTS = "Prospects (No Purchase)"
 LOST = "Lost"
 UNDEFINED = "Undefined Segment"
+NO_SEGMENT = "(none)"
 
 
 def rfm_segment_expr(r: Column, f: Column, m: Column, rules=RFM_RULES) -> Column:
@@ -107,6 +108,35 @@ def rfm_segment_counts(segments: DataFrame) -> DataFrame:
     return segments.groupBy("rfm_segment").agg(F.count(F.lit(1)).alias("customers"))
 
 
+def segment_moves(buyers: DataFrame, orders: DataFrame, first: str, last: str, excluded=SALES_EXCLUDED) -> DataFrame:
+    """``cut_off, from_segment, to_segment, customers``: moves between segments up to the first day of each month.
+
+    A buyer's segment at a cut-off comes from the kept, dated orders before it;
+    without any, there is none yet.  One pass over the orders serves all months
+    from ``first`` to ``last``: they are summed by buyer and month, running totals
+    give the figures at each cut-off, and all of it keeps one dealing by buyer.
+    """
+    start, end = F.add_months(F.lit(first).cast("date"), -1), F.lit(last).cast("date")
+    counted_from = F.greatest(start, F.add_months(F.trunc("order_date", "month"), 1))
+    kept = orders.where(kept_order(F.col("order_status"), excluded) & F.col("order_date").isNotNull())
+    months = (kept.withColumn("since", counted_from).where(F.col("since") <= end)
+              .join(buyers.select("customer_id"), "customer_id", "left_semi")
+              .groupBy("customer_id", "since")
+              .agg(F.count("*").alias("n"), F.sum("total_amount_jpy").alias("spent"), F.max("order_date").alias("latest")))
+    by_month = Window.partitionBy("customer_id").orderBy("since")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.coalesce(F.add_months(F.lead("since").over(by_month), -1), end)
+    figures = months.select("customer_id", "since", until.alias("until"), F.sum("n").over(so_far).alias("n"),
+                            F.coalesce(F.sum("spent").over(so_far), money_zero()).alias("spent"),
+                            F.max("latest").over(so_far).alias("latest"))
+    each = figures.select("*", F.explode(F.sequence("since", "until", F.expr("interval 1 month"))).alias("cut_off"))
+    segment = rfm_segment_expr(F.datediff("cut_off", F.to_date("latest")), F.col("n"), F.col("spent"))
+    segments = each.select("customer_id", "cut_off", segment.alias("to_segment"))
+    before = F.lag("to_segment", 1, NO_SEGMENT).over(Window.partitionBy("customer_id").orderBy("cut_off"))
+    return (segments.withColumn("from_segment", before).where(F.col("cut_off") > start)
+            .groupBy("cut_off", "from_segment", "to_segment").agg(F.count("*").alias("customers")))
+
+
 # ---------------------------------------------------------------------------
 # Countries
 # ---------------------------------------------------------------------------

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from yardline.operators import browsing as br
+from yardline.operators.search import search_tables
 from yardline.sources.tables import Tables
 
 
@@ -32,6 +33,23 @@ def models_viewed_together(spark: SparkSession, folder: str) -> DataFrame:
     return br.models_viewed_together(t.product_view_history, t.car)
 
 
+SEARCHED_TABLES = ("buyer", "car", "purchase_order", "order_item", "payment_transaction", "shipping_logistics",
+                   "wishlist_item", "review", "product_view_history", "auction_supplier")
+NOT_SEARCHED = ("password_hash", "photos_url")
+
+
+def search_all_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """What customers searched for, looked up in the text of all tables and in the years of cars."""
+    t = Tables(spark, folder)
+
+    def searched(name: str) -> DataFrame:
+        table = getattr(t, name)
+        texts = [c for c, kind in table.dtypes if kind == "string" and c not in NOT_SEARCHED]
+        return table.select(table.columns[0], *texts, *(["year"] if name == "car" else []))
+
+    return search_tables(t.search_history.select("search_query"), {name: searched(name) for name in SEARCHED_TABLES})
+
+
 BROWSING_SESSIONS_SQL = """
 WITH e AS (
   SELECT customer_id, car_id, view_timestamp AS ts, 1 AS v
@@ -89,3 +107,31 @@ SELECT make_a, model_a, make_b, model_b, a.n AS viewers_a, b.n AS viewers_b, vie
        CAST(viewers_both AS DOUBLE) * (SELECT count(DISTINCT customer_id) FROM s) / (a.n * b.n) AS lift
 FROM p JOIN m a ON a.make = make_a AND a.model = model_a JOIN m b ON b.make = make_b AND b.model = model_b
 """
+
+SEARCH_ALL_TABLES_SQL = r"""
+WITH texts AS (
+  SELECT 'buyer' AS table_name, customer_id AS row_id, concat_ws(' ', first_name, last_name, email, phone_number,
+    address_line1, address_line2, city, state_province, postal_code, country, preferred_contact_method) AS t FROM buyer
+  UNION SELECT 'car', car_id, concat_ws(' ', vin, chassis_code, make, model, color, steering_side, description,
+    status, auction_lot_number, year) FROM car
+  UNION SELECT 'purchase_order', order_id, concat_ws(' ', order_status, payment_status, currency) FROM purchase_order
+  UNION SELECT 'order_item', order_item_id, concat_ws(' ', item_status, customs_documentation_status) FROM order_item
+  UNION SELECT 'payment_transaction', transaction_id,
+    concat_ws(' ', payment_method, transaction_status, payment_gateway_ref_id) FROM payment_transaction
+  UNION SELECT 'shipping_logistics', shipping_id, concat_ws(' ', shipping_company_name, tracking_number,
+    current_location, delivery_status, container_id) FROM shipping_logistics
+  UNION SELECT 'wishlist_item', wishlist_item_id, notification_preference FROM wishlist_item
+  UNION SELECT 'review', review_id, comment FROM review
+  UNION SELECT 'product_view_history', product_view_id, source FROM product_view_history
+  UNION SELECT 'auction_supplier', supplier_id,
+    concat_ws(' ', supplier_name, contact_person, phone_number, email, website, location) FROM auction_supplier),
+r AS (SELECT table_name, row_id, regexp_extract_all(lower(t), '[\p{L}\p{M}\p{Nd}]+') AS w FROM texts),
+q AS (SELECT DISTINCT regexp_extract_all(lower(search_query), '[\p{L}\p{M}\p{Nd}]+') AS terms FROM search_history),
+h AS (SELECT array_to_string(terms, ' ') AS query, table_name, row_id,
+             len(list_filter(w, lambda x: list_contains(terms, x))) / len(w) AS score
+      FROM q JOIN r ON list_has_all(w, terms) WHERE len(terms) > 0)
+SELECT query, table_name, CAST(row_number() OVER best AS INTEGER) AS rank, row_id, score,
+       count(*) OVER (PARTITION BY query, table_name) AS hits
+FROM h WINDOW best AS (PARTITION BY query, table_name ORDER BY score DESC, row_id)
+QUALIFY rank <= 10
+"""

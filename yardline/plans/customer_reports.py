@@ -62,6 +62,11 @@ def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
     return cu.repeat_purchase_rate(t.buyer, t.purchase_order)
 
 
+def segment_moves_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return cu.segment_moves(t.buyer, t.purchase_order, first="2021-02-01", last="2025-01-01")
+
+
 RFM_METRICS_SQL = """
 WITH agg AS (
   SELECT customer_id,
@@ -164,3 +169,16 @@ SELECT CAST(date_trunc('month', b.registration_date AT TIME ZONE 'UTC') AS DATE)
 FROM buyer b LEFT JOIN n ON n.customer_id = b.customer_id
 GROUP BY 1
 """
+
+SEGMENT_MOVES_BY_MONTH_SQL = f"""
+WITH c AS (SELECT CAST(unnest(generate_series(DATE '2021-01-01', DATE '2025-01-01', INTERVAL 1 MONTH)) AS DATE) AS cut_off),
+m AS (SELECT c.cut_off, o.customer_id, count(*) AS frequency, coalesce(sum(o.total_amount_jpy), 0) AS monetary_value,
+             c.cut_off - CAST(max(o.order_date) AT TIME ZONE 'UTC' AS DATE) AS recency_days
+      FROM c JOIN purchase_order o ON o.order_date < CAST(c.cut_off AS TIMESTAMP) AT TIME ZONE 'UTC'
+      WHERE o.order_status <> 'cancelled' AND o.customer_id IN (SELECT customer_id FROM buyer)
+      GROUP BY c.cut_off, o.customer_id),
+s AS (SELECT cut_off, customer_id, {_SEGMENT_CASE} AS segment FROM m)
+SELECT s.cut_off, coalesce(p.segment, '(none)') AS from_segment, s.segment AS to_segment, count(*) AS customers
+FROM s LEFT JOIN s p ON p.customer_id = s.customer_id AND p.cut_off = s.cut_off - INTERVAL 1 MONTH
+WHERE s.cut_off >= DATE '2021-02-01' GROUP BY ALL
+"""
