@@ -210,6 +210,27 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert found.query_id.nunique() == 30 and len(found) == 150 and hits >= 0.9 * 150
 
 
+def test_neighbours_stored_twice_count_once(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0])] + [(i, [1.0, i / 10]) for i in (1, 2, 3) for _ in range(3)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(frame, frame.where("vec_id = 0"), 5)
+    assert sorted((r["rank"], r.vec_id) for r in found.collect()) == [(1, 1), (2, 2), (3, 3)]
+    assert neighbours.nearest_neighbours(frame.limit(0), frame.limit(0)).count() == 0
+
+
+def test_search_stops_before_it_has_seen_most_points():
+    choose = np.random.default_rng(8)
+    points = np.repeat(choose.standard_normal((400, 48)), 10, 0) + 0.4 * choose.standard_normal((4000, 48))
+    found, verified = neighbours.search(points[:100], np.arange(100), points, np.arange(4000), 5,
+                                        neighbours.DIMS, neighbours.CERTAINTY)
+    unit = points / np.linalg.norm(points, axis=1)[:, None]
+    cosine = unit[:100] @ unit.T
+    cosine[np.arange(100), np.arange(100)] = -9
+    wanted = {(q, i) for q, row in enumerate(cosine) for i in np.argsort(-row)[:5]}
+    assert len(wanted & {(q, i) for q, i, _ in found}) >= 0.9 * len(wanted)
+    assert verified < 0.2 * 100 * 4000
+
+
 # -- conversations ---------------------------------------------------------
 def test_conversations_read_back_whatever_they_say():
     parts = ["<", "|", "start", "end", "text", "|>", "\\", "</s>", "[INST]", "é", "\n", "<|start|>", "<\\|end|>"]
@@ -272,3 +293,30 @@ def test_archives_read_back_and_notice_damage(spark, scratch_dir):
     assert warc.parse(member)["payload_digest"] == warc.base64.b32encode(hashlib.sha1(b"abc").digest()).decode()
     with pytest.raises(ValueError):
         warc.parse(member.replace(b"abc", b"abd"))
+
+
+def test_archives_are_read_side_by_side(spark, scratch_dir):
+    pages = spark.range(40).selectExpr("id page_id", "'u' url", "string(id) html").repartition(6)
+    archives = warc.write_archives(pages, os.path.join(scratch_dir, "warc")).where("records > 0")
+    rows = warc.read_archives(archives)
+    assert rows.count() == 40
+    assert rows.select(F.spark_partition_id().alias("task")).distinct().count() == archives.count() > 1
+
+
+def test_archives_of_other_writers(spark, scratch_dir):
+    """Records made up for the test, as other tools write them."""
+    def made(kind: str, block: bytes, *fields: str) -> bytes:
+        head = "\r\n".join(["WARC/1.0", f"WARC-Type: {kind}", *fields, f"Content-Length:{len(block)}", "", ""])
+        return warc.zlib.compress(head.encode() + block + b"\r\n\r\n", wbits=31)
+
+    path = os.path.join(scratch_dir, "other.warc.gz")
+    with open(path, "wb") as out:
+        out.write(made("warcinfo", b"software: x\r\n"))
+        out.write(made("request", b"GET / HTTP/1.1\r\n\r\n", "WARC-Target-URI: http://a.example/"))
+        out.write(made("response", b"HTTP/1.1 200 OK\r\nX-Name: \xe9\r\n\r\nabc", "WARC-Record-ID: <urn:uuid:1>",
+                       "WARC-Target-URI: http://a.example/", "WARC-Block-Digest: sha256:00"))
+        out.write(made("revisit", b"HTTP/1.1 200 OK\r\n\r\n"))
+    rows = warc.read_archives(spark.createDataFrame([(path,)], "path string"), payload=True).collect()
+    digest = warc.sha1_name(b"abc")
+    assert sorted(map(tuple, rows), key=lambda r: r[2]) == [
+        (None, "http://a.example/", "response", None, 3, digest, b"abc"), (None, None, "revisit", None, None, None, b"")]

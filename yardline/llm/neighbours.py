@@ -10,17 +10,19 @@ would most likely have shown up already.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DIMS = 8  # even, as the distribution then has a closed form
-CERTAINTY = 0.97
+DIMS = 16  # even, as the distribution then has a closed form
+CERTAINTY = 0.9
 SHARD = 8192   # vectors in a tree
 BLOCK = 1024   # queries that meet a tree in one task
 LEAF = 32
+STEP = 16       # points verified between two stopping tests
 
 
 def chi_square_limit(certainty: float, dims: int) -> float:
@@ -37,7 +39,7 @@ class KdTree:
     """Points in leaves of up to ``LEAF``, cut at the median of the widest side; each leaf has its bounds."""
 
     def __init__(self, points: np.ndarray) -> None:
-        self.leaves, low, high = [], [], []
+        self.points, self.leaves, low, high = points, [], [], []
         todo = [np.arange(len(points))]
         while todo:
             rows = todo.pop()
@@ -51,38 +53,51 @@ class KdTree:
                 todo += [order[:len(order) // 2], order[len(order) // 2:]]
         self.low, self.high = np.array(low), np.array(high)
 
-    def by_distance(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Leaves by their least squared distance to ``point``, and those distances."""
+    def rising(self, point: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All points by rising squared distance to ``point``, with these distances, a batch at a time.
+
+        A point is given out once it is nearer than every leaf that is still closed.
+        """
         away = np.maximum(np.maximum(self.low - point, point - self.high), 0)
-        square = (away * away).sum(1)
-        order = np.argsort(square, kind="stable")
-        return order, square[order]
+        least = (away * away).sum(1)
+        order = np.argsort(least, kind="stable")
+        rows, square, at, step = np.empty(0, np.int64), np.empty(0), 0, 2
+        while at < len(order):
+            opened = np.concatenate([self.leaves[i] for i in order[at:at + step]])
+            rows = np.append(rows, opened)
+            square = np.append(square, ((self.points[opened] - point) ** 2).sum(1))
+            at, step = at + step, step * 2
+            ready = np.flatnonzero(square <= (least[order[at]] if at < len(order) else math.inf))
+            ready = ready[np.argsort(square[ready], kind="stable")]
+            yield rows[ready], square[ready]
+            rows, square = np.delete(rows, ready), np.delete(square, ready)
 
 
 def search(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int,
-           dims: int, certainty: float) -> list[tuple[int, int, float]]:
-    """(query, point, cosine) for the ``k`` nearest that each query finds among ``points``."""
+           dims: int, certainty: float) -> tuple[list[tuple[int, int, float]], int]:
+    """(query, point, cosine) for the ``k`` nearest that each query finds among ``points``, and how many it verified."""
     lengths = np.sqrt((points * points).sum(1))
     project = np.random.default_rng(points.shape[1]).standard_normal((points.shape[1], dims))
-    tree, limit, found = KdTree(np.einsum("ij,jk->ik", points / lengths[:, None], project)), chi_square_limit(certainty, dims), []
+    tree, limit = KdTree(np.einsum("ij,jk->ik", points / lengths[:, None], project)), chi_square_limit(certainty, dims)
+    found, verified = [], 0
     for query, own in zip(queries, query_ids):
         length = math.sqrt((query * query).sum())
-        order, least = tree.by_distance(np.einsum("j,jk->k", query / length, project))
         best_ids, best = np.empty(0, np.int64), np.empty(0)
-        at, step = 0, 2
-        while at < len(order):
+        near = ((rows[i:i + STEP], square[i]) for rows, square in tree.rising(np.einsum("j,jk->k", query / length, project))
+                for i in range(0, len(rows), STEP))
+        for rows, least in near:
             # Unit vectors with cosine c are the square root of 2 - 2c apart.
-            if len(best) >= k and least[at] > limit * max(2 - 2 * best[-1], 0) + 1e-12:
+            if len(best) >= k and least > limit * max(2 - 2 * best[-1], 0) + 1e-12:
                 break
-            rows = np.concatenate([tree.leaves[i] for i in order[at:at + step]])
             rows = rows[ids[rows] != own]
+            verified += len(rows)
             cosine = (points[rows] * query).sum(1) / (lengths[rows] * length)
             best, best_ids = np.append(best, cosine), np.append(best_ids, ids[rows])
-            top = np.lexsort((best_ids, -best))[:k]
+            top = np.lexsort((best_ids, -best))
+            top = top[np.sort(np.unique(best_ids[top], return_index=True)[1])][:k]  # an id stored twice counts once
             best, best_ids = best[top], best_ids[top]
-            at, step = at + step, min(step * 2, 32)
         found += [(int(own), int(i), float(c)) for i, c in zip(best_ids, best)]
-    return found
+    return found, verified
 
 
 def nearest_neighbours(points: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_id",
@@ -92,7 +107,8 @@ def nearest_neighbours(points: DataFrame, queries: DataFrame, k: int = 5, id_col
     ``queries`` has the columns of ``points``; a point with the query's own id is
     not its neighbour.  Only vectors of equal length are compared, and those that
     are null, zero, or hold null or non-finite components take no part, nor do
-    rows without an id.  Points and queries are dealt out in blocks of bounded
+    rows without an id.  Rows that share an id count as one, which is as near as the
+    nearest of them.  Points and queries are dealt out in blocks of bounded
     size, and every block of queries meets every block of points.
     """
     def ready(rows: DataFrame) -> DataFrame:
@@ -114,13 +130,14 @@ def nearest_neighbours(points: DataFrame, queries: DataFrame, k: int = 5, id_col
 
     def meet(points: pa.Table, queries: pa.Table) -> pa.Table:
         found = search(matrix(queries), queries["id"].to_numpy(), matrix(points), points["id"].to_numpy(),
-                       k, dims, certainty) if len(points) and len(queries) else []
+                       k, dims, certainty)[0] if len(points) and len(queries) else []
         query, near, score = zip(*found) if found else ((), (), ())
         return pa.table({"query_id": pa.array(query, pa.int64()), "near": pa.array(near, pa.int64()),
                          "score": pa.array(score, pa.float64())})
 
     keys = ["shard", "block", "size"]
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(meet, "query_id long, near long, score double")
+    found = found.groupBy("query_id", "near").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "near"))
     return found.select("query_id", rank.cast("int").alias("rank"), F.col("near").alias(id_col), "score").where(
         F.col("rank") <= k)

@@ -161,7 +161,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         return F.coalesce(F.sum("n_tokens").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
     files = stored_rows.groupBy("_file").agg(F.sum("n_tokens").alias("n_tokens"))
-    files = files.select("_file", before(Window.orderBy("_file")).alias("_before"))
+    # Part numbers may outgrow their zero padding, so shorter names come first.
+    files = files.select("_file", before(Window.orderBy(F.length("_file"), "_file")).alias("_before"))
     within = rows.withColumn("start", before(Window.partitionBy("_file").orderBy("_row")))
     return within.join(files, "_file").withColumn("start", F.col("start") + F.col("_before")).drop(
         "_file", "_row", "_before")

@@ -102,37 +102,54 @@ def members(source) -> Iterator[bytes]:
         data = data or source.read(CHUNK)
 
 
-def _fields(head: bytes) -> dict[str, str]:
-    pairs = (line.partition(": ") for line in head.decode("utf-8", "surrogatepass").split("\r\n")[1:])
-    return {key.lower(): value for key, _, value in pairs}
+def _fields(head: bytes, encoding: str = "utf-8") -> dict[str, str]:
+    pairs = (line.partition(":") for line in head.decode(encoding, "replace").split("\r\n")[1:])
+    return {key.strip().lower(): value.strip() for key, _, value in pairs}
 
 
 def _page(urn: str | None) -> int | None:
-    number = (urn or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+    """The page that one of our record ids names; other archives name their records differently."""
+    number = re.fullmatch(r"<urn:page:(-?\d+)>", urn or "")
+    return int(number[1]) if number else None
 
 
-def parse(member: bytes) -> dict:
-    """A record's fields and payload; raises ValueError where lengths or digests do not agree."""
+def _agrees(named: str | None, data: bytes) -> bool:
+    """Whether ``data`` has this digest; one that is missing or not a SHA-1 in base 32 is not judged."""
+    kind, _, digest = (named or "").partition(":")
+    return kind.lower() != "sha1" or len(digest) != 32 or digest.upper() == sha1_name(data)
+
+
+def parse(member: bytes) -> dict | None:
+    """A response's or revisit's fields and payload, or None for records of other types.
+
+    Digests, the address and the length that the page's server gave may be
+    missing.  Raises ValueError where those present do not agree.
+    """
     head, _, rest = member.partition(b"\r\n\r\n")
     fields = _fields(head)
     size = int(fields["content-length"])
     block, end = rest[:size], rest[size:]
-    if len(block) < size or end != b"\r\n\r\n" or fields["warc-block-digest"] != f"sha1:{sha1_name(block)}":
+    if len(block) < size or end != b"\r\n\r\n" or not _agrees(fields.get("warc-block-digest"), block):
         raise ValueError(f"damaged record {fields.get('warc-record-id')}")
+    kind, digest = fields.get("warc-type"), fields.get("warc-payload-digest")
+    if kind not in ("response", "revisit"):
+        return None
     http, _, payload = block.partition(b"\r\n\r\n")
-    digest, length = fields["warc-payload-digest"].removeprefix("sha1:"), int(_fields(http)["content-length"])
-    if fields["warc-type"] == "response" and (len(payload), sha1_name(payload)) != (length, digest):
+    length = _fields(http, "latin-1").get("content-length", "")
+    length = int(length) if length.isdigit() else None if kind == "revisit" else len(payload)
+    if kind == "response" and (len(payload) != length or not _agrees(digest, payload)):
         raise ValueError(f"damaged payload {fields.get('warc-record-id')}")
-    return {"page_id": _page(fields["warc-record-id"]), "url": fields["warc-target-uri"],
-            "record_type": fields["warc-type"], "refers_to": _page(fields.get("warc-refers-to")),
+    digest = digest.partition(":")[2] if digest else sha1_name(payload) if kind == "response" else None
+    return {"page_id": _page(fields.get("warc-record-id")), "url": fields.get("warc-target-uri"),
+            "record_type": kind, "refers_to": _page(fields.get("warc-refers-to")),
             "payload_bytes": length, "payload_digest": digest, "payload": payload}
 
 
 def read_archives(archives: DataFrame, payload: bool = False) -> DataFrame:
-    """A row for each record of the listed archives (column ``path``), each archive read from start to end.
+    """A row for each response and revisit in the listed archives (column ``path``).
 
-    ``payload`` adds the bytes that the record holds: none for a revisit.
+    Each archive is read from start to end, and every archive can have a task of
+    its own.  ``payload`` adds the bytes that the record holds: none for a revisit.
     """
     schema = RECORDS + (", payload binary" if payload else "")
     names = [part.split()[0] for part in schema.split(", ")]
@@ -143,7 +160,8 @@ def read_archives(archives: DataFrame, payload: bool = False) -> DataFrame:
             rows, size = [], 0
             with system.open_input_stream(name, compression=None) as source:
                 for member in members(source):
-                    row = parse(member)
+                    if (row := parse(member)) is None:
+                        continue
                     rows.append({n: row[n] for n in names})
                     size += len(member) if payload else 200
                     if size > 64 * CHUNK:
@@ -153,4 +171,6 @@ def read_archives(archives: DataFrame, payload: bool = False) -> DataFrame:
 
     kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
     arrow = pa.schema([(n, kinds[t]) for n, t in (part.split() for part in schema.split(", "))])
-    return archives.select("path").repartition(F.col("path")).mapInArrow(read, schema)
+    # With a number given, Spark keeps these few short rows apart instead of merging them into one task.
+    paths = archives.select("path").coalesce(1).repartition(max(archives.count(), 1))
+    return paths.mapInArrow(read, schema)
