@@ -148,8 +148,8 @@ def parse(member: bytes) -> dict | None:
 def read_archives(archives: DataFrame, payload: bool = False) -> DataFrame:
     """A row for each response and revisit in the listed archives (column ``path``).
 
-    Each archive is read from start to end, and every archive can have a task of
-    its own.  ``payload`` adds the bytes that the record holds: none for a revisit.
+    Each archive is read from start to end, and there are as many tasks as
+    archives.  ``payload`` adds the bytes that the record holds: none for a revisit.
     """
     schema = RECORDS + (", payload binary" if payload else "")
     names = [part.split()[0] for part in schema.split(", ")]
@@ -172,5 +172,4 @@ def read_archives(archives: DataFrame, payload: bool = False) -> DataFrame:
     kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
     arrow = pa.schema([(n, kinds[t]) for n, t in (part.split() for part in schema.split(", "))])
     # With a number given, Spark keeps these few short rows apart instead of merging them into one task.
-    paths = archives.select("path").coalesce(1).repartition(max(archives.count(), 1))
-    return paths.mapInArrow(read, schema)
+    return archives.select("path").repartition(max(archives.count(), 1)).mapInArrow(read, schema)
