@@ -22,7 +22,7 @@ CERTAINTY = 0.9
 SHARD = 8192   # vectors in a tree
 BLOCK = 1024   # queries that meet a tree in one task
 LEAF = 32
-STEP = 16       # points verified between two stopping tests
+STEP = 64       # points verified before the first stopping test; later steps are an eighth of what came before
 
 
 def chi_square_limit(certainty: float, dims: int) -> float:
@@ -61,16 +61,28 @@ class KdTree:
         away = np.maximum(np.maximum(self.low - point, point - self.high), 0)
         least = (away * away).sum(1)
         order = np.argsort(least, kind="stable")
-        rows, square, at, step = np.empty(0, np.int64), np.empty(0), 0, 2
+        rows, square, at, step = np.empty(0, np.int64), np.empty(0), 0, 8
         while at < len(order):
             opened = np.concatenate([self.leaves[i] for i in order[at:at + step]])
             rows = np.append(rows, opened)
             square = np.append(square, ((self.points[opened] - point) ** 2).sum(1))
-            at, step = at + step, step * 2
+            at, step = at + step, step * 4
             ready = np.flatnonzero(square <= (least[order[at]] if at < len(order) else math.inf))
             ready = ready[np.argsort(square[ready], kind="stable")]
             yield rows[ready], square[ready]
-            rows, square = np.delete(rows, ready), np.delete(square, ready)
+            later = square > (least[order[at]] if at < len(order) else math.inf)
+            rows, square = rows[later], square[later]
+
+
+def _steps(batches: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, float]]:
+    """The rows to verify at once, each time with the least distance among them."""
+    seen = 0
+    for rows, square in batches:
+        at = 0
+        while at < len(rows):
+            size = max(STEP, seen // 8)
+            yield rows[at:at + size], square[at]
+            at, seen = at + size, seen + size
 
 
 def search(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int,
@@ -83,15 +95,18 @@ def search(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids:
     for query, own in zip(queries, query_ids):
         length = math.sqrt((query * query).sum())
         best_ids, best = np.empty(0, np.int64), np.empty(0)
-        near = ((rows[i:i + STEP], square[i]) for rows, square in tree.rising(np.einsum("j,jk->k", query / length, project))
-                for i in range(0, len(rows), STEP))
-        for rows, least in near:
+        for rows, least in _steps(tree.rising(np.einsum("j,jk->k", query / length, project))):
             # Unit vectors with cosine c are the square root of 2 - 2c apart.
             if len(best) >= k and least > limit * max(2 - 2 * best[-1], 0) + 1e-12:
                 break
             rows = rows[ids[rows] != own]
             verified += len(rows)
             cosine = (points[rows] * query).sum(1) / (lengths[rows] * length)
+            if len(best) >= k:
+                nearer = cosine >= best[-1]
+                rows, cosine = rows[nearer], cosine[nearer]
+            if not len(rows):
+                continue
             best, best_ids = np.append(best, cosine), np.append(best_ids, ids[rows])
             top = np.lexsort((best_ids, -best))
             top = top[np.sort(np.unique(best_ids[top], return_index=True)[1])][:k]  # an id stored twice counts once
