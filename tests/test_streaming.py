@@ -73,6 +73,23 @@ def test_car_counts_and_daily_viewers_equal_batch_after_restarts(spark, scratch_
     assert got_daily == want_daily
 
 
+def _served(spark, scratch_dir, aggregate, keys, rows):
+    """The served values, and how many rows of state the query wrote."""
+    src = os.path.join(scratch_dir, "in")
+    _drop(spark, src, 1, rows)
+    table = sv.ServingTable(TableStore(spark, os.path.join(scratch_dir, "served")), "t", keys)
+    query = sv.start_serving(aggregate(sv.read_stream(spark, f"{src}/*", sv.VIEW_SCHEMA)), table, os.path.join(scratch_dir, "ck"))
+    query.awaitTermination()
+    return table.read(), sum(o["numRowsUpdated"] for p in query.recentProgress for o in p["stateOperators"])
+
+
+def test_state_of_a_day_does_not_have_a_row_for_each_view(spark, scratch_dir):
+    rows = [_view(i, i % 700, i % 5) for i in range(1000)] * 2  # made up, each view twice
+    served, written = _served(spark, scratch_dir, sv.daily_view_facts, ["day_ts", "kind"], rows)
+    assert [(r.viewers, r.views) for r in sv.daily_viewers_table(served).collect()] == [(700, 1000)]
+    assert written <= 2 * sv.PARTS
+
+
 def test_stream_funnel_matches_batch_funnel(spark, sf_mid):
     from yardline.plans import funnel_reports, stream_jobs
     got = sorted(tuple(r) for r in stream_jobs.stream_conversion_funnel(spark, sf_mid).collect())

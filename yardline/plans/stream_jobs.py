@@ -23,7 +23,7 @@ from yardline.sources.tables import Tables, table_path
 from yardline.streaming import views as sv
 
 FILES_PER_BATCH = 1000
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def _stream(spark: SparkSession, folder: str, name: str, schema, files_per_batch: int) -> DataFrame:

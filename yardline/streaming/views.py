@@ -9,9 +9,10 @@
   whose reader takes the latest value per key, so a replayed batch changes
   nothing and a batch costs only the rows it changed.
 
-Views may arrive up to ``LATENESS`` behind the newest view seen; the
-watermark keeps de-duplication state bounded by that horizon instead of by
-the whole history.
+Views may arrive up to ``LATENESS`` behind the newest view seen; where state
+can expire, the watermark bounds it by that horizon instead of by the whole
+history.  State lives in RocksDB, on the executors' disks: held in memory, tens
+of millions of ids leave no room for the work.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from yardline.functions.domains import FUNNEL_EXCLUDED, kept_order
 from yardline.operators.funnel import STAGES
@@ -30,6 +31,18 @@ from yardline.sources.store import TableStore
 LATENESS = "22 days"
 # Day-truncated times lag the row's own time by up to a day.
 DAY_LATENESS = "23 days"
+# Parts that the ids of one day are dealt to.
+PARTS = 64
+
+_STATE = "spark.sql.streaming.stateStore"
+STATE_CONF = {
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
+    # Counting the stored rows would cost a second lookup for each one written.
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+    # Expired state is dropped with the next new rows, not by a batch of its own.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 VIEW_SCHEMA = T.StructType([
     T.StructField("product_view_id", T.LongType()), T.StructField("customer_id", T.LongType()),
@@ -54,6 +67,23 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     return reader.parquet(path)
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter, available_now: bool, path: str | None = None) -> StreamingQuery:
+    """Start a query with ``STATE_CONF``, which it copies from the session; saved progress keeps the store it began with."""
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
+    try:
+        for key, value in STATE_CONF.items():
+            spark.conf.set(key, value)
+        return writer.start(path)
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def unique_views(views: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Views with re-deliveries (same product_view_id) dropped.
 
@@ -69,9 +99,7 @@ def start_view_ingest(views: DataFrame, table_path: str, checkpoint: str,
     """Append each new view once to the clean view table at ``table_path``."""
     writer = (unique_views(views).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(table_path)
+    return _start(views.sparkSession, writer, available_now, table_path)
 
 
 def car_view_counts(views: DataFrame) -> DataFrame:
@@ -83,17 +111,19 @@ def car_view_counts(views: DataFrame) -> DataFrame:
 def daily_view_facts(views: DataFrame) -> DataFrame:
     """Per (day, kind) counts of distinct views and distinct viewers.
 
-    Each view yields two facts, (day, 'views', product_view_id) and (day,
-    'viewers', customer_id); de-duplicating the facts and counting them per
-    day gives both distinct counts with one state store each.
+    Each view yields two facts, its own id and its customer's.  ``kind`` names
+    what ``n`` counts and one of ``PARTS`` parts of the ids, whose counts add up.
+    State holds the ids of a day's part as one set, which takes a small part of
+    the room and time that a row for each id would, and no day meets in one task.
     """
     day = F.date_trunc("day", F.col("view_timestamp"))
     facts = views.filter(F.col("view_timestamp").isNotNull()).select(day.alias("day_ts"), F.explode(F.array(
-        F.struct(F.lit("views").alias("kind"), F.col("product_view_id").alias("id")),
-        F.struct(F.lit("viewers").alias("kind"), F.col("customer_id").alias("id")))).alias("f"))
-    facts = facts.select("day_ts", "f.kind", "f.id")
-    unique = facts.withWatermark("day_ts", DAY_LATENESS).dropDuplicatesWithinWatermark(["day_ts", "kind", "id"])
-    return unique.groupBy("day_ts", "kind").agg(F.count(F.lit(1)).alias("n"))
+        F.struct(F.lit("views").alias("name"), F.col("product_view_id").alias("id")),
+        F.struct(F.lit("viewers").alias("name"), F.col("customer_id").alias("id")))).alias("f"))
+    part = F.pmod(F.xxhash64("f.id"), F.lit(PARTS)).cast("int")
+    facts = facts.select("day_ts", F.struct("f.name", part.alias("part")).alias("kind"), "f.id")
+    return facts.withWatermark("day_ts", DAY_LATENESS).groupBy("day_ts", "kind").agg(
+        F.size(F.collect_set("id")).cast("bigint").alias("n"))
 
 
 def funnel_members(views: DataFrame, cart_items: DataFrame, carts: DataFrame, orders: DataFrame,
@@ -130,10 +160,14 @@ class ServingTable:
         self.changes = f"{store.root}/{name}_changes"
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("append").partitionBy("batch_id").parquet(self.changes))
+        batch = batch.persist()  # or the check would update the state a second time
+        try:
+            if batch.isEmpty():
+                return
+            (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+             .write.mode("append").partitionBy("batch_id").parquet(self.changes))
+        finally:
+            batch.unpersist()
         if batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact(batch_id)
 
@@ -172,16 +206,14 @@ def start_serving(aggregate: DataFrame, table: ServingTable, checkpoint: str,
     """Keep ``table`` current with the streaming aggregate's updated rows."""
     writer = (aggregate.writeStream.outputMode("update").foreachBatch(table.append)
               .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(aggregate.sparkSession, writer, available_now)
 
 
 def daily_viewers_table(served: DataFrame) -> DataFrame:
-    """The served (day, kind) counts as one row per day."""
+    """The served counts as one row per day."""
     return served.groupBy(F.to_date("day_ts").alias("day")).agg(
-        F.coalesce(F.sum(F.when(F.col("kind") == "viewers", F.col("n"))), F.lit(0)).cast("bigint").alias("viewers"),
-        F.coalesce(F.sum(F.when(F.col("kind") == "views", F.col("n"))), F.lit(0)).cast("bigint").alias("views"))
+        F.coalesce(F.sum(F.when(F.col("kind.name") == "viewers", F.col("n"))), F.lit(0)).cast("bigint").alias("viewers"),
+        F.coalesce(F.sum(F.when(F.col("kind.name") == "views", F.col("n"))), F.lit(0)).cast("bigint").alias("views"))
 
 
 def funnel_table(spark: SparkSession, served: DataFrame | None) -> DataFrame:
