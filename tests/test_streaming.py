@@ -90,6 +90,13 @@ def test_state_of_a_day_does_not_have_a_row_for_each_view(spark, scratch_dir):
     assert written <= 2 * sv.PARTS
 
 
+def test_state_of_cars_has_a_row_for_each_car(spark, scratch_dir):
+    rows = [_view(i, i % 700, i % 5) for i in range(1000)] * 2  # made up, each view twice
+    served, written = _served(spark, scratch_dir, sv.car_view_counts, ["car_id"], rows)
+    assert sorted((r.car_id, r.views) for r in served.collect()) == [(car, 200) for car in range(5)]
+    assert written == 5
+
+
 def test_stream_funnel_matches_batch_funnel(spark, sf_mid):
     from yardline.plans import funnel_reports, stream_jobs
     got = sorted(tuple(r) for r in stream_jobs.stream_conversion_funnel(spark, sf_mid).collect())

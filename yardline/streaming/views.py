@@ -103,9 +103,13 @@ def start_view_ingest(views: DataFrame, table_path: str, checkpoint: str,
 
 
 def car_view_counts(views: DataFrame) -> DataFrame:
-    """Per car: distinct views and the latest view time, updated as views arrive."""
-    return unique_views(views).groupBy("car_id").agg(
-        F.count(F.lit(1)).alias("views"), F.max("view_timestamp").alias("last_view_at"))
+    """Per car: distinct views and the latest view time, updated as views arrive.
+
+    State holds the ids of a car's views as one set, 8 bytes for each, so a view
+    counts once however late it or its copy comes.
+    """
+    return views.groupBy("car_id").agg(F.size(F.collect_set("product_view_id")).cast("bigint").alias("views"),
+                                       F.max("view_timestamp").alias("last_view_at"))
 
 
 def daily_view_facts(views: DataFrame) -> DataFrame:
