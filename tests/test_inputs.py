@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from yardline.functions.text import all_digits, strip_ws
 from yardline.operators import load as ld
 from yardline.plans import stream_jobs
-from yardline.sources.csv_files import scan_csv
+from yardline.sources.csv_files import scan_csv, write_csv
 from yardline.streaming import views as sv
 
 T0 = dt.datetime(2024, 5, 1)
@@ -78,3 +78,25 @@ def test_references_that_name_no_row(spark):
     item = load("order_item", order_id="9", car_id="1", unit_price_jpy="5", quantity="1", item_status="allocated",
                 customs_documentation_status="pending")
     assert (item.outcome, item.reasons) == ("rejected", ["fk:order_id"])
+
+
+def test_export_rows_stay_where_they_were_read(spark, scratch_dir):
+    spec, path = ld.SPECS["shopping_cart"], os.path.join(scratch_dir, "carts")
+    carts = spark.range(1, 31).selectExpr("id AS customer_id", "'' AS created_date", "'' AS last_updated_date")
+    write_csv(carts.repartitionByRange(3, "customer_id").sortWithinPartitions("customer_id"), path)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = ld.read_export(spark, path, spec)
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r._row, r.raw_customer_id) for r in rows.collect()) == [(i, str(i)) for i in range(1, 31)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_only_rejected_rows_keep_their_raw_text(spark):
+    spec = ld.SPECS["shopping_cart"]
+    rows = ld.text_rows(spark.createDataFrame([(1, "1"), (2, "x")], "_row long, customer_id string"), spec)
+    keys = spark.createDataFrame([(1, 71)], "_row long, _id long")
+    loaded = ld.load_table(rows, spec, {"buyer": keys})[0].orderBy("_row").collect()
+    assert [(r.outcome, r.raw_customer_id) for r in loaded] == [("inserted", None), ("rejected", "x")]
