@@ -110,3 +110,9 @@ def test_second_export_replaces_the_visible_version(spark, sf_odd):
     v2 = store.latest()
     assert v2 > v1
     assert second.exceptAll(first).count() == 0 and first.exceptAll(second).count() == 0
+
+
+def test_store_writes_small_files(spark, scratch_dir):
+    run = TableStore(spark, scratch_dir).begin()
+    written = run.write("t", spark.range(5))
+    assert all(f.endswith(".zstd.parquet") for f in written.inputFiles()) and written.count() == 5
