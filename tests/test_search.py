@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from yardline.operators.search import search_tables
+from yardline.operators.search import _known_words, search_tables
 
 SCHEMA = "id long, title string, note string"
 
@@ -22,3 +22,15 @@ def test_ranks_ties_and_repeated_rows(spark):
 def test_no_searches(spark):
     none = spark.createDataFrame([], "q string")
     assert search_tables(none, {"t": spark.createDataFrame([(1, "a", "b")], SCHEMA)}).count() == 0
+
+
+def test_rows_are_not_dealt_out_by_word(spark):
+    notes = spark.createDataFrame([(i, "common", str(i)) for i in range(9)], SCHEMA)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = _known_words({"notes": notes}, spark.createDataFrame([("common",)], "word string"))
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert found.count() == 9
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

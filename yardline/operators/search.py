@@ -31,8 +31,9 @@ def _known_words(tables: dict[str, DataFrame], vocabulary: DataFrame) -> DataFra
         for name, table in tables.items()])
     placed = rows.select("table_name", "row_id", F.size("words").alias("total"), F.xxhash64("words").alias("text"),
                          F.posexplode("words").alias("place", "word"))
+    # Rows stay where they are, as a common word has more of them than one task can take.
     # A set of places counts a row that is stored twice once.
-    found = placed.join(vocabulary, "word").groupBy("table_name", "row_id", "total", "text").agg(
+    found = placed.join(F.broadcast(vocabulary), "word").groupBy("table_name", "row_id", "total", "text").agg(
         F.collect_set(F.struct("word", "place")).alias("found"))
     return found.select("table_name", "row_id", "total",
                         F.array_join(F.array_sort(F.col("found.word")), " ").alias("bag"))
