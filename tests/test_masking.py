@@ -36,3 +36,11 @@ def test_another_seed_gives_other_shifts(spark):
     first, second = (mask_histories(tables(spark), seed)[1] for seed in (1, 2))
     assert first.exceptAll(mask_histories(tables(spark), 1)[1]).count() == 0
     assert first.join(second, ["table_name", "row_id", "column_name", "masked_at"]).count() < 10
+
+
+def test_repeated_times_are_dropped_by_table(spark):
+    rows = tables(spark)
+    times = mask_histories({name: df.union(df) for name, df in rows.items()}, 1)[1]
+    assert times.count() == mask_histories(rows, 1)[1].count()
+    # One step over all tables would hold their names for every row.
+    assert times._jdf.queryExecution().optimizedPlan().toString().startswith("Union")

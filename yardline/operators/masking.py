@@ -55,7 +55,8 @@ def mask_histories(tables: dict[str, DataFrame], seed: int) -> tuple[dict[str, D
         moved = _shifted(tables, name, seed)
         columns = [c for c, kind in rows.dtypes if kind == "timestamp"]
         masked[name] = moved.withColumns({c: F.col(c) + F.col("_shift") for c in columns}).select(*rows.columns)
+        # Repeated rows are dropped before the names are added, which would take most of the memory.
         times += [moved.where(F.col(c).isNotNull()).select(
-            F.lit(name).alias("table_name"), F.col(PRIMARY_KEYS[name]).alias("row_id"), F.lit(c).alias("column_name"),
-            (F.col(c) + F.col("_shift")).alias("masked_at")) for c in columns]
-    return masked, reduce(DataFrame.union, times).distinct()
+            F.col(PRIMARY_KEYS[name]).alias("row_id"), (F.col(c) + F.col("_shift")).alias("masked_at")).distinct().select(
+            F.lit(name).alias("table_name"), "row_id", F.lit(c).alias("column_name"), "masked_at") for c in columns]
+    return masked, reduce(DataFrame.union, times)
